@@ -27,16 +27,21 @@ def dedupe_lines(order_details: DataFrame) -> DataFrame:
     return order_details.dropDuplicates(["order_detail_id"])
 
 
-def order_totals(order_details: DataFrame) -> DataFrame:
-    """Per order that has lines: line_count and order_total (sum of total_price)."""
-    lines = dedupe_lines(order_details.select("order_detail_id", "order_id", "total_price"))
+def order_totals(order_details: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Per order that has lines: line_count and order_total (sum of total_price).
+
+    ``dedupe=False`` skips collapsing repeated lines, for lines known to be
+    unique (e.g. freshly generated ones).
+    """
+    lines = order_details.select("order_detail_id", "order_id", "total_price")
+    lines = dedupe_lines(lines) if dedupe else lines
     return lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("total_price").cast(SUM_MONEY).alias("order_total"),
     )
 
 
-def price_lines(order_details: DataFrame, products: DataFrame) -> DataFrame:
+def price_lines(order_details: DataFrame, products: DataFrame, dedupe: bool = True) -> DataFrame:
     """Price each line from its product's current price.
 
     price_per_unit becomes the product's price and total_price that price
@@ -44,7 +49,7 @@ def price_lines(order_details: DataFrame, products: DataFrame) -> DataFrame:
     unknown or has no price fails the job; so does a total that does not
     fit decimal(10,2).
     """
-    lines = dedupe_lines(order_details)
+    lines = dedupe_lines(order_details) if dedupe else order_details
     priced = lines.join(
         products.select("product_id", F.col("price").alias("_price"), F.lit(True).alias("_known")),
         "product_id",
@@ -72,14 +77,14 @@ def price_lines(order_details: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_order_totals(orders: DataFrame, order_details: DataFrame) -> DataFrame:
+def reconcile_order_totals(orders: DataFrame, order_details: DataFrame, dedupe: bool = True) -> DataFrame:
     """Set each order's total_amount to the sum of its lines' total_price.
 
     Orders without lines keep their stored total; lines of unknown orders
     are ignored.  A sum that does not fit decimal(10,2) fails the job.
     Applying it twice changes nothing.
     """
-    sums = order_totals(order_details).select("order_id", "order_total")
+    sums = order_totals(order_details, dedupe).select("order_id", "order_total")
     joined = orders.join(sums, "order_id", "left")
     total = F.when(F.col("order_total").isNotNull(), F.col("order_total").cast(MONEY)).otherwise(
         F.col("total_amount")
@@ -105,7 +110,7 @@ def drop_empty_orders(orders: DataFrame, order_details: DataFrame) -> tuple[Data
     return kept, kept_lines
 
 
-def settle_orders(orders: DataFrame, order_details: DataFrame) -> tuple[DataFrame, DataFrame]:
+def settle_orders(orders: DataFrame, order_details: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Reconcile totals with their lines, then delete orders left at zero."""
-    reconciled = reconcile_order_totals(orders, order_details)
+    reconciled = reconcile_order_totals(orders, order_details, dedupe)
     return drop_empty_orders(reconciled, order_details)
