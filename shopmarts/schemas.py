@@ -149,3 +149,9 @@ ORDER_STATS = T.StructType(
 def max_length(field: T.StructField) -> int | None:
     """The declared character limit of a string column, if any."""
     return field.metadata.get("max_length")
+
+
+def as_nullable(schema: T.StructType) -> T.StructType:
+    """The same schema with every column nullable, for reading stored data
+    that may break its declared NOT NULL constraints."""
+    return T.StructType([T.StructField(f.name, f.dataType, True, f.metadata) for f in schema.fields])

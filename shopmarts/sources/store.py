@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopmarts.schemas import as_nullable
+
 
 @dataclass(frozen=True)
 class Store:
@@ -121,6 +123,8 @@ def read_table(
     partitioning: JdbcPartitioning | None = None,
 ) -> DataFrame:
     """Scan a whole table.  With ``schema`` the declared column types are enforced."""
+    if schema is not None:
+        schema = as_nullable(schema)
     if store.kind == "parquet":
         reader = spark.read
         if schema is not None:
@@ -226,7 +230,7 @@ def read_snapshot(spark: SparkSession, store: Store, table: str, as_of, schema=N
     day = _day(as_of)
     if store.kind == "parquet":
         path = f"{store.table_path(table)}/snapshot_date={day.isoformat()}"
-        reader = spark.read if schema is None else spark.read.schema(schema)
+        reader = spark.read if schema is None else spark.read.schema(as_nullable(schema))
         return reader.parquet(path)
     return read_table(spark, store, snapshot_name(table, day), schema)
 
