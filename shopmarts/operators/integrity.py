@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopmarts.schemas import FOREIGN_KEYS, PRIMARY_KEYS, TABLE_SCHEMAS, max_length
+from shopmarts.sources.workspace import cut_lineage
 
 MONEY_LIMIT = 10**8  # decimal(10,2) holds absolute values below 10^8
 
@@ -125,7 +126,9 @@ def quarantine(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], Data
             parent_keys = tables[parent].select(F.col(pk).alias(f"_p_{fk}")).filter(F.col(f"_p_{fk}").isNotNull()).distinct()
             flagged = flagged.join(parent_keys, F.col(fk) == F.col(f"_p_{fk}"), "left")
             rules.append(F.when(F.col(fk).isNotNull() & F.col(f"_p_{fk}").isNull(), F.lit(f"orphan:{fk}")))
-        flagged = flagged.withColumn("_rules", F.filter(F.array(*rules), lambda r: r.isNotNull()))
+        # Checkpointed once: both the clean rows and the quarantined rules
+        # are read from it, so the checks run once per table.
+        flagged = cut_lineage(flagged.withColumn("_rules", F.filter(F.array(*rules), lambda r: r.isNotNull())))
         clean[table] = flagged.filter(F.size("_rules") == 0).select(*df.columns)
         bad_parts.append(
             flagged.filter(F.size("_rules") > 0).select(
