@@ -13,7 +13,7 @@ from shopmarts.operators import lines as L
 from shopmarts.operators.cascade import cascade_delete
 from shopmarts.operators.keys import assign_keys
 from shopmarts.operators.orders import conform, derive_delivery_date, truncate_to_day
-from shopmarts.plans.marts import DEFAULT_AS_OF, refresh_marts, target_store
+from shopmarts.plans.marts import DEFAULT_AS_OF, REFRESH_MARTS_SQL, refresh_marts, target_store
 from shopmarts.schemas import ORDER_DETAILS, ORDERS, PRODUCTS, SOURCE_TABLES, TABLE_SCHEMAS, USERS
 from shopmarts.sources.store import Store, append_table, overwrite_table, read_table, same_table
 from shopmarts.sources.tables import as_store, load
@@ -255,3 +255,84 @@ ASSIGN_KEYS_SQL = """
 SELECT order_detail_id, order_id, row_number() OVER (ORDER BY order_id, order_detail_id) AS new_line_id
 FROM (SELECT DISTINCT order_detail_id, order_id FROM order_details)
 """
+
+
+# ------------------------------------------- single operators over the stores
+
+
+def run_orders_with_users(spark: SparkSession, source) -> DataFrame:
+    """Each order with its customer's columns (inner join on user_id)."""
+    from shopmarts.operators.marts import orders_with_users
+
+    return orders_with_users(load(spark, source, "shop_orders"), load(spark, source, "shop_users"))
+
+
+def run_lines_with_products(spark: SparkSession, source) -> DataFrame:
+    """Each order line with its product's columns (inner join on product_id)."""
+    from shopmarts.operators.marts import lines_with_products
+
+    products = load(spark, source, "products").withColumnRenamed("name", "product_name")
+    return lines_with_products(load(spark, source, "order_details"), products)
+
+
+def run_keep_known_categories(spark: SparkSession, source) -> DataFrame:
+    """Per-category line totals kept only for categories that exist."""
+    from shopmarts.operators.marts import category_stats
+
+    return category_stats(load(spark, source, "order_details"), load(spark, source, "products"), load(spark, source, "categories"))
+
+
+def run_read_table(spark: SparkSession, source, table: str = "shop_orders") -> DataFrame:
+    """A whole table read with its declared schema."""
+    return load(spark, source, table)
+
+
+def run_overwrite_table(spark: SparkSession, source, target=None, table: str = "shop_users") -> DataFrame:
+    """Replace a target table twice with the source rows; the table read back
+    holds exactly one copy."""
+    dst = target_store(spark, target, "overwrite")
+    rows = load(spark, source, table)
+    overwrite_table(rows, dst, table)
+    overwrite_table(rows, dst, table)
+    return read_table(spark, dst, table, TABLE_SCHEMAS[table])
+
+
+def run_write_snapshot(spark: SparkSession, source, target=None) -> DataFrame:
+    """Write the order mart for two dates, rewrite the second, and read both
+    back with their snapshot_date."""
+    from shopmarts.operators.marts import order_stats
+    from shopmarts.sources.store import read_snapshots, write_snapshot
+
+    dst = target_store(spark, target, "snapshots")
+    mart = order_stats(load(spark, source, "shop_orders"))
+    write_snapshot(mart, dst, "dm_order_stats", "2025-01-01")
+    write_snapshot(mart.limit(0), dst, "dm_order_stats", "2025-01-02")
+    write_snapshot(mart, dst, "dm_order_stats", "2025-01-02")
+    return read_snapshots(spark, dst, "dm_order_stats").select(
+        "snapshot_date", "status", "order_count", "total_sum"
+    )
+
+
+ORDERS_WITH_USERS_SQL = """
+SELECT o.user_id, o.order_id, o.order_date, o.total_amount, o.status, o.delivery_date,
+       u.first_name, u.last_name, u.email, u.phone, u.registration_date, u.loyalty_status
+FROM shop_orders o JOIN shop_users u ON o.user_id = u.user_id
+"""
+
+LINES_WITH_PRODUCTS_SQL = """
+SELECT l.product_id, l.order_detail_id, l.order_id, l.quantity, l.price_per_unit, l.total_price,
+       p.name AS product_name, p.description, p.category_id, p.price, p.stock_quantity, p.creation_date
+FROM order_details l JOIN products p ON l.product_id = p.product_id
+"""
+
+READ_TABLE_SQL = "SELECT order_id, user_id, order_date, total_amount, status, delivery_date FROM shop_orders"
+
+OVERWRITE_TABLE_SQL = "SELECT * FROM shop_users"
+
+WRITE_SNAPSHOT_SQL = """
+SELECT d.snapshot_date, s.status, count(*) AS order_count, CAST(sum(s.total_amount) AS DECIMAL(20,2)) AS total_sum
+FROM shop_orders s, (VALUES (DATE '2025-01-01'), (DATE '2025-01-02')) d(snapshot_date)
+GROUP BY d.snapshot_date, s.status
+"""
+
+DAILY_REFRESH_SQL = REPLICATE_SHOP_TABLES_SQL + " UNION ALL " + REFRESH_MARTS_SQL

@@ -82,8 +82,19 @@ def run_order_stats_snapshot(spark: SparkSession, source, target=None, as_of=DEF
     return read_snapshot(spark, store, "dm_order_stats", as_of, ORDER_STATS)
 
 
-def refresh_marts(spark: SparkSession, source, target, as_of, tables: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Rebuild all four marts from one read of the sources and write them.
+MART_NAMES = ("dm_user_stats", "dm_product_stats", "dm_category_stats", "dm_order_stats")
+
+
+def refresh_marts(
+    spark: SparkSession,
+    source,
+    target,
+    as_of,
+    tables: dict[str, DataFrame] | None = None,
+    marts_to_build=MART_NAMES,
+) -> DataFrame:
+    """Rebuild the chosen marts (all four by default) from one read of the
+    sources and write them.
 
     Each source table is scanned once: orders are pre-aggregated per
     (user, status) and lines per product, and both aggregates, checkpointed
@@ -93,13 +104,18 @@ def refresh_marts(spark: SparkSession, source, target, as_of, tables: dict[str,
     """
     src = tables or {t: load(spark, source, t) for t in ("shop_users", "categories", "products", "shop_orders", "order_details")}
     store = as_store(target)
-    order_totals = cut_lineage(marts.order_status_totals(src["shop_orders"]))
-    product_totals = cut_lineage(
-        marts.product_line_totals(src["order_details"]).join(
-            src["products"].select("product_id", "name", "stock_quantity", "category_id"), "product_id", "inner"
-        )
+    need_orders = {"dm_user_stats", "dm_order_stats"} & set(marts_to_build)
+    need_lines = {"dm_product_stats", "dm_category_stats"} & set(marts_to_build)
+    order_totals = marts.order_status_totals(src["shop_orders"])
+    product_totals = marts.product_line_totals(src["order_details"]).join(
+        src["products"].select("product_id", "name", "stock_quantity", "category_id"), "product_id", "inner"
     )
-    categories = cut_lineage(src["categories"].select("category_id"))
+    categories = src["categories"].select("category_id")
+    if need_orders:
+        order_totals = cut_lineage(order_totals)
+    if need_lines:
+        product_totals = cut_lineage(product_totals)
+        categories = cut_lineage(categories)
     users = src["shop_users"]
 
     user_mart = marts.user_stats_from_totals(order_totals, users)
@@ -116,16 +132,21 @@ def refresh_marts(spark: SparkSession, source, target, as_of, tables: dict[str,
     )
     order_mart = marts.order_stats_from_totals(order_totals)
 
+    unknown = set(marts_to_build) - set(MART_NAMES)
+    if unknown:
+        raise ValueError(f"unknown marts: {sorted(unknown)}")
     counts = []
     for table, df, schema in (
         ("dm_user_stats", user_mart, USER_STATS),
         ("dm_product_stats", product_mart, PRODUCT_STATS),
         ("dm_category_stats", category_mart, CATEGORY_STATS),
     ):
-        overwrite_table(df, store, table)
-        counts.append((table, read_table(spark, store, table, schema).count()))
-    name = write_snapshot(order_mart, store, "dm_order_stats", as_of)
-    counts.append((name, read_snapshot(spark, store, "dm_order_stats", as_of, ORDER_STATS).count()))
+        if table in marts_to_build:
+            overwrite_table(df, store, table)
+            counts.append((table, read_table(spark, store, table, schema).count()))
+    if "dm_order_stats" in marts_to_build:
+        name = write_snapshot(order_mart, store, "dm_order_stats", as_of)
+        counts.append((name, read_snapshot(spark, store, "dm_order_stats", as_of, ORDER_STATS).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

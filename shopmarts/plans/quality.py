@@ -175,3 +175,47 @@ SELECT p.product_id, p.stock_quantity, coalesce(s.units, 0) AS units_sold,
             ELSE coalesce(s.units, 0) / (coalesce(s.units, 0) + p.stock_quantity) END AS sell_through
 FROM products p LEFT JOIN s ON p.product_id = s.product_id
 """
+
+
+def _quarantine_sql() -> str:
+    not_null = {
+        "shop_users": ["user_id"],
+        "categories": ["category_id", "name"],
+        "products": ["product_id", "name", "description", "category_id", "price", "stock_quantity", "creation_date"],
+        "shop_orders": ["order_id", "user_id", "order_date", "total_amount", "status", "delivery_date"],
+        "order_details": ["order_detail_id", "order_id", "product_id", "quantity", "price_per_unit", "total_price"],
+    }
+    lengths = {
+        "shop_users": [("first_name", 50), ("last_name", 50), ("email", 60), ("phone", 14), ("loyalty_status", 10)],
+        "categories": [("name", 120)],
+        "products": [("name", 100)],
+        "shop_orders": [("status", 20)],
+        "order_details": [],
+    }
+    parents = {
+        "products": [("category_id", "categories", "category_id")],
+        "shop_orders": [("user_id", "shop_users", "user_id")],
+        "order_details": [("order_id", "shop_orders", "order_id"), ("product_id", "products", "product_id")],
+    }
+    keys = dict(PRIMARY_KEYS)
+    parts = []
+    for table in SOURCE_TABLES:
+        key = keys[table]
+        rules = [f"CASE WHEN {c} IS NULL THEN 'not_null:{c}' END" for c in not_null[table]]
+        rules += [f"CASE WHEN length({c}) > {n} THEN 'max_length:{c}' END" for c, n in lengths[table]]
+        rules += [
+            f"CASE WHEN {c} IS NOT NULL AND {c} NOT IN (SELECT {pk} FROM {p} WHERE {pk} IS NOT NULL) THEN 'orphan:{c}' END"
+            for c, p, pk in parents.get(table, [])
+        ]
+        rules.append(
+            f"CASE WHEN {key} IN (SELECT {key} FROM (SELECT DISTINCT * FROM {table}) WHERE {key} IS NOT NULL "
+            f"GROUP BY {key} HAVING count(*) > 1) THEN 'duplicate_key' END"
+        )
+        parts.append(
+            f"SELECT DISTINCT '{table}' AS table_name, CAST({key} AS BIGINT) AS key_value, rule FROM "
+            f"(SELECT {key}, unnest([{', '.join(rules)}]) AS rule FROM (SELECT DISTINCT * FROM {table})) WHERE rule IS NOT NULL"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+QUARANTINE_BAD_ROWS_SQL = _quarantine_sql()
