@@ -183,15 +183,23 @@ def generate_shop(
     n_lines: int,
     as_of,
     seed: int,
+    materialize=None,
 ) -> dict[str, DataFrame]:
     """Five consistent tables: every reference resolves, each order's total
-    is the sum of its lines and orders without lines are deleted."""
+    is the sum of its lines and orders without lines are deleted.
+
+    ``materialize``, if given, is applied to the priced lines (for example a
+    checkpoint) so that the orders and the lines written from them do not
+    both recompute the generation and pricing.
+    """
     users = generate_users(spark, n_users, seed)
     categories = generate_categories(spark, n_child_categories, seed)
     n_categories = len(ROOT_CATEGORIES) + n_child_categories
     products = generate_products(spark, n_products, n_categories, seed)
     orders = generate_orders(spark, n_orders, n_users, as_of, seed)
     lines = generate_order_details(spark, n_lines, n_orders, products, seed, n_products=n_products)
+    if materialize is not None:
+        lines = materialize(lines)
     orders, lines = settle_orders(orders, lines, dedupe=False)
     return {
         "shop_users": users,

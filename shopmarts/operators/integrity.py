@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopmarts.schemas import FOREIGN_KEYS, PRIMARY_KEYS, TABLE_SCHEMAS, max_length
-from shopmarts.sources.workspace import cut_lineage
 
 MONEY_LIMIT = 10**8  # decimal(10,2) holds absolute values below 10^8
 
@@ -97,17 +96,15 @@ def column_violations(df: DataFrame, table_name: str, schema: T.StructType | Non
     ).filter(F.col("violations") > 0)
 
 
-def quarantine(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Split every table into clean rows and rows that break a rule.
+def flag_rows(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every distinct stored row of each table with ``_rules``, the rules it breaks.
 
     Rules per row: ``not_null:COL``, ``max_length:COL``, ``orphan:COL`` for
     the four foreign keys (checked against the stored parent tables) and
     ``duplicate_key`` when the row's key occurs in rows that are not all
-    identical.  Identical repeats collapse to one row on both sides.
-    Returns ({table: clean distinct rows}, rows of (table_name, key_value, rule)).
+    identical.  Identical repeats collapse to one row.
     """
-    clean: dict[str, DataFrame] = {}
-    bad_parts = []
+    flagged_tables = {}
     for table, df in tables.items():
         key = PRIMARY_KEYS[table]
         distinct_rows = df.distinct()
@@ -126,16 +123,30 @@ def quarantine(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], Data
             parent_keys = tables[parent].select(F.col(pk).alias(f"_p_{fk}")).filter(F.col(f"_p_{fk}").isNotNull()).distinct()
             flagged = flagged.join(parent_keys, F.col(fk) == F.col(f"_p_{fk}"), "left")
             rules.append(F.when(F.col(fk).isNotNull() & F.col(f"_p_{fk}").isNull(), F.lit(f"orphan:{fk}")))
-        # Checkpointed once: both the clean rows and the quarantined rules
-        # are read from it, so the checks run once per table.
-        flagged = cut_lineage(flagged.withColumn("_rules", F.filter(F.array(*rules), lambda r: r.isNotNull())))
-        clean[table] = flagged.filter(F.size("_rules") == 0).select(*df.columns)
-        bad_parts.append(
-            flagged.filter(F.size("_rules") > 0).select(
-                F.lit(table).alias("table_name"),
-                F.col(key).cast("bigint").alias("key_value"),
-                F.explode("_rules").alias("rule"),
-            )
+        flagged_tables[table] = flagged.select(*df.columns, F.filter(F.array(*rules), lambda r: r.isNotNull()).alias("_rules"))
+    return flagged_tables
+
+
+def broken_rules(table: str, flagged: DataFrame) -> DataFrame:
+    """(table_name, key_value, rule), one row per key and broken rule."""
+    return (
+        flagged.filter(F.size("_rules") > 0)
+        .select(
+            F.lit(table).alias("table_name"),
+            F.col(PRIMARY_KEYS[table]).cast("bigint").alias("key_value"),
+            F.explode("_rules").alias("rule"),
         )
-    bad = reduce(DataFrame.unionByName, bad_parts).distinct()
+        .distinct()
+    )
+
+
+def quarantine(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Split every table into clean distinct rows and the rules its bad rows break.
+
+    Returns ({table: clean distinct rows}, rows of (table_name, key_value, rule)).
+    Clean and quarantined rows together cover every distinct stored row.
+    """
+    flagged = flag_rows(tables)
+    clean = {t: df.filter(F.size("_rules") == 0).drop("_rules") for t, df in flagged.items()}
+    bad = reduce(DataFrame.unionByName, [broken_rules(t, df) for t, df in flagged.items()])
     return clean, bad

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmarts.operators import generate as G
+from shopmarts.plans.concurrency import run_all
 from shopmarts.plans.marts import DEFAULT_AS_OF, target_store
 from shopmarts.schemas import SOURCE_TABLES, TABLE_SCHEMAS
 from shopmarts.sources.store import overwrite_table, read_table
 from shopmarts.sources.tables import load
+from shopmarts.sources.workspace import cut_lineage
 
 
 def _shaped_like(spark: SparkSession, source, table: str, df: DataFrame) -> DataFrame:
@@ -68,9 +70,14 @@ def run_generate_shop(
     ``sizes`` = (users, child categories, products, orders, lines).
     """
     dst = target_store(spark, target, "generated_shop")
-    tables = G.generate_shop(spark, *sizes, as_of=as_of, seed=seed)
-    counts = []
-    for table in SOURCE_TABLES:
-        overwrite_table(_shaped_like(spark, source, table, tables[table]), dst, table)
-        counts.append((table, read_table(spark, dst, table, TABLE_SCHEMAS[table]).count()))
+    tables = G.generate_shop(spark, *sizes, as_of=as_of, seed=seed, materialize=cut_lineage)
+
+    def write(table: str):
+        def task():
+            overwrite_table(_shaped_like(spark, source, table, tables[table]), dst, table)
+            return table, read_table(spark, dst, table, TABLE_SCHEMAS[table]).count()
+
+        return task
+
+    counts = run_all([write(t) for t in SOURCE_TABLES])
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -13,6 +13,7 @@ from shopmarts.operators import lines as L
 from shopmarts.operators.cascade import cascade_delete
 from shopmarts.operators.keys import assign_keys
 from shopmarts.operators.orders import conform, derive_delivery_date, truncate_to_day
+from shopmarts.plans.concurrency import run_all
 from shopmarts.plans.marts import DEFAULT_AS_OF, REFRESH_MARTS_SQL, refresh_marts, target_store
 from shopmarts.schemas import ORDER_DETAILS, ORDERS, PRODUCTS, SOURCE_TABLES, TABLE_SCHEMAS, USERS
 from shopmarts.sources.store import Store, append_table, overwrite_table, read_table, same_table
@@ -41,7 +42,7 @@ def replicate_tables(spark: SparkSession, source, target, tables=SOURCE_TABLES)
     for table in tables:
         if same_table(src, dst, table):
             raise ValueError(f"source and target of {table} are the same table")
-    counts = [(t, replicate_table(spark, src, dst, t)) for t in tables]
+    counts = run_all([lambda t=t: (t, replicate_table(spark, src, dst, t)) for t in tables])
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -160,17 +161,19 @@ def run_cascade_delete(spark: SparkSession, source, target=None, user_ids=(2,),
     dst = target_store(spark, target, "cascade")
     tables = {t: load(spark, source, t) for t in SOURCE_TABLES}
     left = cascade_delete(tables, list(user_ids), list(category_ids))
-    out = []
-    for table, df in left.items():
-        overwrite_table(df, dst, table)
-        key = df.columns[0]
-        back = read_table(spark, dst, table)
-        out.append(
-            back.agg(
+
+    def write(table: str, df: DataFrame):
+        def task() -> DataFrame:
+            overwrite_table(df, dst, table)
+            key = df.columns[0]
+            return read_table(spark, dst, table).agg(
                 F.count(F.lit(1)).alias("rows_left"),
                 F.sum(F.col(key).cast("decimal(38,0)")).cast("decimal(38,0)").alias("key_sum"),
             ).select(F.lit(table).alias("table_name"), "rows_left", "key_sum")
-        )
+
+        return task
+
+    out = run_all([write(t, df) for t, df in left.items()])
     result = out[0]
     for df in out[1:]:
         result = result.unionByName(df)

@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shopmarts.operators import marts
+from shopmarts.plans.concurrency import run_all
 from shopmarts.schemas import CATEGORY_STATS, ORDER_STATS, PRODUCT_STATS, USER_STATS
 from shopmarts.sources.store import (
     Store,
@@ -111,11 +112,14 @@ def refresh_marts(
         src["products"].select("product_id", "name", "stock_quantity", "category_id"), "product_id", "inner"
     )
     categories = src["categories"].select("category_id")
-    if need_orders:
-        order_totals = cut_lineage(order_totals)
-    if need_lines:
-        product_totals = cut_lineage(product_totals)
-        categories = cut_lineage(categories)
+    # The shared aggregates are independent: materialize them side by side.
+    order_totals, product_totals, categories = run_all(
+        [
+            lambda: cut_lineage(order_totals) if need_orders else order_totals,
+            lambda: cut_lineage(product_totals) if need_lines else product_totals,
+            lambda: cut_lineage(categories) if need_lines else categories,
+        ]
+    )
     users = src["shop_users"]
 
     user_mart = marts.user_stats_from_totals(order_totals, users)
@@ -135,18 +139,30 @@ def refresh_marts(
     unknown = set(marts_to_build) - set(MART_NAMES)
     if unknown:
         raise ValueError(f"unknown marts: {sorted(unknown)}")
-    counts = []
-    for table, df, schema in (
-        ("dm_user_stats", user_mart, USER_STATS),
-        ("dm_product_stats", product_mart, PRODUCT_STATS),
-        ("dm_category_stats", category_mart, CATEGORY_STATS),
-    ):
-        if table in marts_to_build:
+
+    def replace(table: str, df: DataFrame, schema):
+        def task():
             overwrite_table(df, store, table)
-            counts.append((table, read_table(spark, store, table, schema).count()))
-    if "dm_order_stats" in marts_to_build:
+            return table, read_table(spark, store, table, schema).count()
+
+        return task
+
+    def snapshot():
         name = write_snapshot(order_mart, store, "dm_order_stats", as_of)
-        counts.append((name, read_snapshot(spark, store, "dm_order_stats", as_of, ORDER_STATS).count()))
+        return name, read_snapshot(spark, store, "dm_order_stats", as_of, ORDER_STATS).count()
+
+    tasks = [
+        replace(table, df, schema)
+        for table, df, schema in (
+            ("dm_user_stats", user_mart, USER_STATS),
+            ("dm_product_stats", product_mart, PRODUCT_STATS),
+            ("dm_category_stats", category_mart, CATEGORY_STATS),
+        )
+        if table in marts_to_build
+    ]
+    if "dm_order_stats" in marts_to_build:
+        tasks.append(snapshot)
+    counts = run_all(tasks)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

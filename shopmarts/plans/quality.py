@@ -5,8 +5,10 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopmarts.operators import checks, integrity
+from shopmarts.plans.concurrency import run_all
 from shopmarts.plans.marts import DEFAULT_AS_OF, target_store
 from shopmarts.schemas import PRIMARY_KEYS, SOURCE_TABLES
 from shopmarts.sources.store import overwrite_table, read_table
@@ -37,15 +39,38 @@ def run_column_violations(spark: SparkSession, source) -> DataFrame:
 
 
 def run_quarantine_bad_rows(spark: SparkSession, source, target=None) -> DataFrame:
-    """Write clean rows per table and the quarantined rows with their rules."""
+    """Validate the five tables; write clean rows onward and set bad rows aside.
+
+    Each table's distinct rows are checked in one pass and written once,
+    split by row_status into ``clean`` and ``quarantined`` folders of
+    ``validated_{table}``; the rules broken per key are then gathered from
+    the quarantined folders into ``quarantined_rows``.  Bad rows never fail
+    the run.
+    """
     dst = target_store(spark, target, "quarantine")
-    clean, bad = integrity.quarantine({t: _raw(spark, source, t) for t in SOURCE_TABLES})
-    for table, df in clean.items():
-        overwrite_table(df, dst, f"clean_{table}")
-    overwrite_table(bad, dst, "quarantined_rows")
+    flagged = integrity.flag_rows({t: _raw(spark, source, t) for t in SOURCE_TABLES})
+
+    def validate(table: str, df: DataFrame):
+        def task() -> DataFrame:
+            status = F.when(F.size("_rules") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
+            path = dst.table_path(f"validated_{table}")
+            df.withColumn("row_status", status).write.mode("overwrite").partitionBy("row_status").parquet(path)
+            written = spark.read.parquet(path).filter(F.col("row_status") == "quarantined")
+            return integrity.broken_rules(table, written)
+
+        return task
+
+    parts = run_all([validate(t, df) for t, df in flagged.items()])
+    overwrite_table(reduce(DataFrame.unionByName, parts), dst, "quarantined_rows")
     return read_table(spark, dst, "quarantined_rows")
 
 
+def clean_rows(spark: SparkSession, target, table: str) -> DataFrame:
+    """The clean rows of ``table`` written by :func:`run_quarantine_bad_rows`."""
+    path = as_store(target).table_path(f"validated_{table}")
+    return spark.read.parquet(path).filter(F.col("row_status") == "clean").drop("row_status", "_rules")
+
+
 def run_order_total_mismatches(spark: SparkSession, source) -> DataFrame:
     return checks.order_total_mismatches(load(spark, source, "shop_orders"), load(spark, source, "order_details"))
 

@@ -37,11 +37,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialize ``df`` as a parquet table in the shared folder and read it back.
 
     Used where one intermediate feeds several outputs (read once, use many)
     and inside iterative jobs, so that a lost executor recomputes from the
-    checkpoint instead of from the first iteration.
+    written table instead of from the first step.  A columnar table is
+    cheaper to write and read than a row-serialized RDD checkpoint.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/shopmarts-work/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
