@@ -17,8 +17,9 @@ BUCKET = "_bucket"
 
 
 def replace_all(batch: DataFrame, path: str) -> None:
-    """Overwrite the target with the batch (for complete-mode results)."""
-    cut_lineage(batch).write.mode("overwrite").parquet(path)
+    """Overwrite the target with the batch (for complete-mode results, where
+    every batch carries the whole current answer)."""
+    batch.write.mode("overwrite").parquet(path)
 
 
 def _existing(spark, path: str) -> DataFrame | None:
@@ -38,6 +39,8 @@ def upsert_by_key(batch: DataFrame, path: str, key: list[str], buckets: int = 64
     Batch rows carry full new values, so replaying a batch is harmless.
     """
     spark = batch.sparkSession
+    # The batch feeds two actions below; materializing it once keeps the
+    # stateful operators behind it from running twice.
     updates = cut_lineage(batch.withColumn(BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")))
     # At most ``buckets`` small integers reach the driver.
     touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
