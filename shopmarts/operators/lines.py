@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmarts.functions.casts import checked_cast
 from shopmarts.schemas import MONEY, SUM_MONEY
 
 LINE_COLUMNS = ("order_detail_id", "order_id", "product_id", "quantity", "price_per_unit", "total_price")
@@ -73,7 +74,7 @@ def price_lines(order_details: DataFrame, products: DataFrame, dedupe: bool = Tr
         "product_id",
         "quantity",
         price.cast(MONEY).alias("price_per_unit"),
-        (price * F.col("quantity")).cast(MONEY).alias("total_price"),
+        checked_cast(price * F.col("quantity"), MONEY, "line total").alias("total_price"),
     )
 
 
@@ -86,9 +87,9 @@ def reconcile_order_totals(orders: DataFrame, order_details: DataFrame, dedupe:
     """
     sums = order_totals(order_details, dedupe).select("order_id", "order_total")
     joined = orders.join(sums, "order_id", "left")
-    total = F.when(F.col("order_total").isNotNull(), F.col("order_total").cast(MONEY)).otherwise(
-        F.col("total_amount")
-    )
+    total = F.when(
+        F.col("order_total").isNotNull(), checked_cast(F.col("order_total"), MONEY, "order total")
+    ).otherwise(F.col("total_amount"))
     return joined.select(*[total.alias(c) if c == "total_amount" else F.col(c) for c in ORDER_COLUMNS])
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopmarts.functions.casts import checked_cast
 from shopmarts.functions.dates import day_literal, midnight, plus_days
 from shopmarts.functions.draws import uniform_int
 from shopmarts.schemas import MONEY
@@ -58,8 +59,6 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
             continue
         c = F.col(f.name)
         if isinstance(f.dataType, T.DecimalType):
-            c = F.round(c.cast(T.DecimalType(38, max(f.dataType.scale, 10))), f.dataType.scale)
-        elif isinstance(f.dataType, T.TimestampNTZType):
-            c = c.cast(T.TimestampNTZType())
-        out.append(c.cast(f.dataType).alias(f.name))
+            c = F.round(checked_cast(c, T.DecimalType(38, max(f.dataType.scale, 10)), f.name), f.dataType.scale)
+        out.append(checked_cast(c, f.dataType, f.name).alias(f.name))
     return df.select(*out)

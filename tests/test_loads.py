@@ -160,3 +160,26 @@ def test_snapshot_rerun_with_no_rows_empties_that_day_only(spark, tmp_path):
 )
 def test_load_jobs_match_sql_on_dirty_rows(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), odd, sql)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_overflowing_totals_fail_in_any_ansi_mode(spark, ansi):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        big = ex.lines(spark, extra=[(9, 106, 10, 5, D("0.00"), D("0.00"))])
+        pricey = ex.products(spark, extra=[(14, "yacht", "big", 2, D("99999999.99"), 1, ex.T0)])
+        lines = big.union(spark.createDataFrame([(10, 106, 14, 5, D("0.00"), D("0.00"))], big.schema))
+        with pytest.raises(Exception, match="does not fit"):
+            L.price_lines(lines, pricey).collect()
+        heavy = spark.createDataFrame(
+            [(11, 106, 14, 1, D("99999999.99"), D("99999999.99")), (12, 106, 14, 1, D("99999999.99"), D("99999999.99"))],
+            big.schema,
+        )
+        with pytest.raises(Exception, match="does not fit"):
+            L.reconcile_order_totals(ex.orders(spark), heavy).collect()
+        wide = spark.createDataFrame([(1, "n", "d", 1, D("123456789.00"), 1, ex.T0)], "product_id long, name string, description string, category_id long, price decimal(12,2), stock_quantity int, creation_date timestamp_ntz")
+        with pytest.raises(Exception, match="does not fit"):
+            conform(wide, PRODUCTS).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
