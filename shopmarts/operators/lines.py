@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from shopmarts.functions.casts import checked_cast
 from shopmarts.schemas import MONEY, SUM_MONEY
 
-LINE_COLUMNS = ("order_detail_id", "order_id", "product_id", "quantity", "price_per_unit", "total_price")
 ORDER_COLUMNS = ("order_id", "user_id", "order_date", "total_amount", "status", "delivery_date")
 
 

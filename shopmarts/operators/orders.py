@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +9,6 @@ from pyspark.sql import types as T
 from shopmarts.functions.casts import checked_cast
 from shopmarts.functions.dates import day_literal, midnight, plus_days
 from shopmarts.functions.draws import uniform_int
-from shopmarts.schemas import MONEY
 
 
 def delivery_date_rule(status: str = "status", order_date: str = "order_date", as_of=None, seed: int = 0, key: str = "order_id"):

@@ -16,7 +16,7 @@ from shopmarts.operators.orders import conform, derive_delivery_date, truncate_t
 from shopmarts.plans.concurrency import run_all
 from shopmarts.plans.marts import DEFAULT_AS_OF, REFRESH_MARTS_SQL, refresh_marts, target_store
 from shopmarts.schemas import ORDER_DETAILS, ORDERS, PRODUCTS, SOURCE_TABLES, TABLE_SCHEMAS, USERS
-from shopmarts.sources.store import Store, append_table, overwrite_table, read_table, same_table
+from shopmarts.sources.store import append_table, overwrite_table, read_table, same_table
 from shopmarts.sources.tables import as_store, load
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import assert_matches_sql, assert_same_rows
+from conftest import assert_matches_sql
 
 from shopmarts.plans import changes
 from shopmarts.sources.store import overwrite_table, parquet_store, read_table

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopmarts.operators import lines as L
 from shopmarts.operators.cascade import cascade_delete
 from shopmarts.operators.keys import assign_keys
-from shopmarts.operators.orders import conform, derive_delivery_date, truncate_to_day
+from shopmarts.operators.orders import conform, truncate_to_day
 from shopmarts.plans import loads
 from shopmarts.schemas import PRODUCTS
 from shopmarts.sources.store import parquet_store, read_snapshot, write_snapshot
