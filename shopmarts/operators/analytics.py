@@ -194,3 +194,36 @@ def loyalty_tier_revenue(users: DataFrame, orders: DataFrame) -> DataFrame:
             F.coalesce(F.sum("_revenue"), F.lit(0)).cast(SUM_MONEY).alias("revenue"),
         )
     )
+
+
+def repeat_purchase_rate(order_details: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per product: customers who bought it, those who bought it in two or
+    more different orders, and the share of repeat buyers.
+
+    Lines are joined to known orders to find the buyer; (order, product)
+    pairs are reduced first, so repeated lines and several lines of one
+    product in an order count once.
+    """
+    pairs = order_details.select("order_id", "product_id").distinct()
+    per_buyer = (
+        pairs.join(orders.select("order_id", "user_id"), "order_id", "inner")
+        .groupBy("product_id", "user_id")
+        .agg(F.count(F.lit(1)).alias("_orders"))
+    )
+    return per_buyer.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("_orders") >= 2).alias("repeat_buyers"),
+    ).select("product_id", "buyers", "repeat_buyers", (F.col("repeat_buyers") / F.col("buyers")).alias("repeat_rate"))
+
+
+def delivery_lead_time_stats(orders: DataFrame) -> DataFrame:
+    """Per stored status and order month: orders with both dates, and the
+    fewest, average and most calendar days from order to delivery."""
+    days = F.datediff(F.col("delivery_date").cast("date"), F.col("order_date").cast("date"))
+    dated = orders.filter(F.col("order_date").isNotNull() & F.col("delivery_date").isNotNull())
+    return dated.groupBy("status", F.trunc(F.col("order_date").cast("date"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.min(days).cast("int").alias("min_days"),
+        F.avg(days).cast("double").alias("avg_days"),
+        F.max(days).cast("int").alias("max_days"),
+    )

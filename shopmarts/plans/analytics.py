@@ -68,6 +68,14 @@ def run_sample_orders_by_status(spark: SparkSession, source, fraction: float = 0
     return approx.sample_by_key(load(spark, source, "shop_orders"), "order_id", fraction, seed)
 
 
+def run_repeat_purchase_rate(spark: SparkSession, source) -> DataFrame:
+    return A.repeat_purchase_rate(load(spark, source, "order_details"), load(spark, source, "shop_orders"))
+
+
+def run_delivery_lead_time_stats(spark: SparkSession, source) -> DataFrame:
+    return A.delivery_lead_time_stats(load(spark, source, "shop_orders"))
+
+
 # Reference SQL (DuckDB) for the exact jobs above, over the source tables as views.
 
 DAILY_REVENUE_SQL = """
@@ -153,3 +161,21 @@ SELECT tier, count(*) AS user_count, count(o.n) AS buyer_count, CAST(coalesce(su
        CAST(coalesce(sum(o.s), 0) AS DECIMAL(20,2)) AS revenue
 FROM t LEFT JOIN o ON t.user_id = o.user_id GROUP BY tier
 """
+
+REPEAT_PURCHASE_RATE_SQL = """
+WITH b AS (SELECT p.product_id, o.user_id, count(*) AS n
+           FROM (SELECT DISTINCT order_id, product_id FROM order_details) p JOIN shop_orders o ON p.order_id = o.order_id
+           GROUP BY 1, 2)
+SELECT product_id, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers,
+       CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) AS repeat_rate
+FROM b GROUP BY product_id
+"""
+
+DELIVERY_LEAD_TIME_STATS_SQL = """
+SELECT status, CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS orders,
+       CAST(min(date_diff('day', CAST(order_date AS DATE), CAST(delivery_date AS DATE))) AS INTEGER) AS min_days,
+       avg(date_diff('day', CAST(order_date AS DATE), CAST(delivery_date AS DATE))) AS avg_days,
+       CAST(max(date_diff('day', CAST(order_date AS DATE), CAST(delivery_date AS DATE))) AS INTEGER) AS max_days
+FROM shop_orders WHERE order_date IS NOT NULL AND delivery_date IS NOT NULL
+GROUP BY 1, 2
+"""

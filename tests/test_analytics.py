@@ -27,6 +27,8 @@ from shopmarts.plans import analytics as A
         (A.run_order_size_histogram, A.ORDER_SIZE_HISTOGRAM_SQL),
         (A.run_price_percentiles_by_category, A.PRICE_PERCENTILES_BY_CATEGORY_SQL),
         (A.run_loyalty_tier_revenue, A.LOYALTY_TIER_REVENUE_SQL),
+        (A.run_repeat_purchase_rate, A.REPEAT_PURCHASE_RATE_SQL),
+        (A.run_delivery_lead_time_stats, A.DELIVERY_LEAD_TIME_STATS_SQL),
     ],
 )
 def test_analytics_match_sql_on_dirty_rows(spark, odd, job, sql):
