@@ -16,7 +16,7 @@ from shopmarts.operators.keys import assign_keys
 from shopmarts.operators.orders import conform, truncate_to_day
 from shopmarts.plans import loads
 from shopmarts.schemas import PRODUCTS
-from shopmarts.sources.store import parquet_store, read_snapshot, write_snapshot
+from shopmarts.sources.store import parquet_store, read_snapshot, read_table, write_snapshot
 
 
 def test_price_lines_fails_on_unknown_product(spark):
@@ -183,3 +183,16 @@ def test_overflowing_totals_fail_in_any_ansi_mode(spark, ansi):
             conform(wide, PRODUCTS).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_apostrophes_and_null_names_round_trip(spark, tmp_path):
+    from shopmarts.schemas import USERS
+    from shopmarts.sources.store import append_table
+
+    store = parquet_store(str(tmp_path))
+    users = ex.users(spark)
+    append_table(users, store, "shop_users")
+    back = read_table(spark, store, "shop_users", USERS)
+    assert sorted(back.collect()) == sorted(users.collect())
+    assert back.filter("last_name = \"O'Neil\"").count() == 1
+    assert back.filter("first_name is null").count() == 1
