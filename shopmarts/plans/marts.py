@@ -21,7 +21,6 @@ from shopmarts.sources.store import (
     parquet_store,
     read_snapshot,
     read_table,
-    snapshot_name,
     write_snapshot,
 )
 from shopmarts.sources.tables import as_store, load
@@ -215,18 +214,6 @@ def run_mart_revenue_consistency(spark: SparkSession, source) -> DataFrame:
     return mart_revenue_consistency(spark, tables)
 
 
-__all__ = [
-    "DEFAULT_AS_OF",
-    "refresh_marts",
-    "run_user_stats_mart",
-    "run_user_stats_without_total",
-    "run_product_stats_mart",
-    "run_category_stats_mart",
-    "run_order_stats_snapshot",
-    "run_refresh_marts",
-    "run_mart_revenue_consistency",
-    "snapshot_name",
-]
 
 
 # Reference SQL (DuckDB) for the marts, over the source tables as views.
