@@ -111,15 +111,18 @@ def refresh_marts(
         src["products"].select("product_id", "name", "stock_quantity", "category_id"), "product_id", "inner"
     )
     categories = src["categories"].select("category_id")
-    # The shared aggregates are independent: materialize them side by side.
-    order_totals, product_totals, categories = run_all(
+    users = src["shop_users"].select("user_id", "first_name", "last_name")
+    need_users = "dm_user_stats" in marts_to_build
+    # Every source is read once, at the start and side by side, so all marts
+    # see the same state of the sources.
+    order_totals, product_totals, categories, users = run_all(
         [
             lambda: cut_lineage(order_totals) if need_orders else order_totals,
             lambda: cut_lineage(product_totals) if need_lines else product_totals,
             lambda: cut_lineage(categories) if need_lines else categories,
+            lambda: cut_lineage(users) if need_users else users,
         ]
     )
-    users = src["shop_users"]
 
     user_mart = marts.user_stats_from_totals(order_totals, users)
     product_mart = product_totals.select(
