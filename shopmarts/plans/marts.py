@@ -102,6 +102,9 @@ def refresh_marts(
     same state of the sources.  Returns (table_name, row_count) read back
     from the target.
     """
+    unknown = set(marts_to_build) - set(MART_NAMES)
+    if unknown:
+        raise ValueError(f"unknown marts: {sorted(unknown)}")
     src = tables or {t: load(spark, source, t) for t in ("shop_users", "categories", "products", "shop_orders", "order_details")}
     store = as_store(target)
     need_orders = {"dm_user_stats", "dm_order_stats"} & set(marts_to_build)
@@ -138,9 +141,6 @@ def refresh_marts(
     )
     order_mart = marts.order_stats_from_totals(order_totals)
 
-    unknown = set(marts_to_build) - set(MART_NAMES)
-    if unknown:
-        raise ValueError(f"unknown marts: {sorted(unknown)}")
 
     def replace(table: str, df: DataFrame, schema):
         def task():

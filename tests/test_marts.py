@@ -136,3 +136,11 @@ def test_refresh_marts_revenue_agrees_after_settling(spark, settled):
     rows = mart_jobs.mart_revenue_consistency(spark, tables).collect()
     assert {r["mart"] for r in rows} == {"dm_user_stats", "dm_product_stats", "dm_category_stats", "dm_order_stats"}
     assert all(r["revenue"] == D("236.46") and r["difference"] == 0 for r in rows)
+
+
+def test_refresh_a_subset_of_marts(spark, sf001, tmp_path):
+    out = mart_jobs.refresh_marts(spark, sf001, str(tmp_path), "2025-01-02", marts_to_build=("dm_product_stats",))
+    assert [r[0] for r in out.collect()] == ["dm_product_stats"]
+    assert not (tmp_path / "dm_user_stats.parquet").exists()
+    with pytest.raises(ValueError, match="unknown marts"):
+        mart_jobs.refresh_marts(spark, sf001, str(tmp_path), "2025-01-02", marts_to_build=("dm_sales",))
