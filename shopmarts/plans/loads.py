@@ -15,34 +15,42 @@ from shopmarts.operators.keys import assign_keys
 from shopmarts.operators.orders import conform, derive_delivery_date, truncate_to_day
 from shopmarts.plans.concurrency import run_all
 from shopmarts.plans.marts import DEFAULT_AS_OF, REFRESH_MARTS_SQL, refresh_marts, target_store
-from shopmarts.schemas import ORDER_DETAILS, ORDERS, PRODUCTS, SOURCE_TABLES, TABLE_SCHEMAS, USERS
-from shopmarts.sources.store import append_table, overwrite_table, read_table, same_table
+from shopmarts.schemas import ORDER_DETAILS, ORDERS, PRIMARY_KEYS, PRODUCTS, SOURCE_TABLES, TABLE_SCHEMAS, USERS
+from shopmarts.sources.store import append_table, jdbc_partitioning, overwrite_table, read_table, same_table
 from shopmarts.sources.tables import as_store, load
 
 
 # ---------------------------------------------------------------- replication
 
 
-def replicate_table(spark: SparkSession, source, target, table: str) -> int:
+def replicate_table(spark: SparkSession, source, target, table: str, jdbc_partitions: int | None = None) -> int:
     """Copy one table whole, unchanged, replacing the target's copy.
 
     An identical source and target is rejected before anything is written.
-    Returns the number of rows read back from the target.
+    From a JDBC source, ``jdbc_partitions`` splits the scan into that many
+    ranges of the table's key instead of reading it in one task.  Returns
+    the number of rows read back from the target.
     """
     src, dst = as_store(source), as_store(target)
     if same_table(src, dst, table):
         raise ValueError(f"source and target of {table} are the same table: {src.describe(table)}")
-    overwrite_table(read_table(spark, src, table, TABLE_SCHEMAS.get(table)), dst, table)
+    partitioning = None
+    if src.kind == "jdbc" and jdbc_partitions and table in PRIMARY_KEYS:
+        partitioning = jdbc_partitioning(spark, src, table, PRIMARY_KEYS[table], jdbc_partitions)
+    rows = read_table(spark, src, table, TABLE_SCHEMAS.get(table), partitioning)
+    overwrite_table(rows, dst, table)
     return read_table(spark, dst, table, TABLE_SCHEMAS.get(table)).count()
 
 
-def replicate_tables(spark: SparkSession, source, target, tables=SOURCE_TABLES) -> DataFrame:
+def replicate_tables(
+    spark: SparkSession, source, target, tables=SOURCE_TABLES, jdbc_partitions: int | None = None
+) -> DataFrame:
     """Copy each table independently; (table_name, row_count) read back."""
     src, dst = as_store(source), as_store(target)
     for table in tables:
         if same_table(src, dst, table):
             raise ValueError(f"source and target of {table} are the same table")
-    counts = run_all([lambda t=t: (t, replicate_table(spark, src, dst, t)) for t in tables])
+    counts = run_all([lambda t=t: (t, replicate_table(spark, src, dst, t, jdbc_partitions)) for t in tables])
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

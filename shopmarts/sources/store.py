@@ -100,6 +100,28 @@ class JdbcPartitioning:
     fetch_size: int = 10_000
 
 
+def jdbc_partitioning(
+    spark: SparkSession, store: Store, table: str, column: str, num_partitions: int, fetch_size: int = 10_000
+) -> JdbcPartitioning | None:
+    """A range-partitioned scan plan for a JDBC table on a numeric key.
+
+    The key's bounds come from one ``min``/``max`` query that the database
+    answers (from its index on a primary key); the scan is then split into
+    ``num_partitions`` strides.  Returns None for an empty table.
+    """
+    bounds = (
+        spark.read.format("jdbc")
+        .option("url", store.location)
+        .option("query", f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {qualified_name(store, table)}")
+        .options(**_jdbc_options(store))
+        .load()
+        .first()
+    )
+    if bounds is None or bounds[0] is None:
+        return None
+    return JdbcPartitioning(column, int(bounds[0]), int(bounds[1]) + 1, num_partitions, fetch_size)
+
+
 def _canonical(path: str) -> str:
     if "://" in path or path.startswith("file:"):
         return path.rstrip("/")
