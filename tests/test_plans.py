@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from shopmarts.operators import analytics, checks, marts
+from shopmarts.operators import analytics, checks, learning, marts
 from shopmarts.operators import lines as L
 from shopmarts.sources.tables import load
 
@@ -56,6 +56,7 @@ def test_filters_reach_the_scan(spark, sf01):
         lambda t: analytics.top_products_per_category(t["order_details"], t["products"]),
         lambda t: analytics.loyalty_tier_revenue(t["shop_users"], t["shop_orders"]),
         lambda t: checks.order_total_mismatches(t["shop_orders"], t["order_details"]),
+        lambda t: learning.recommend_products(t["order_details"], t["shop_orders"], t["products"], hot_neighbours=5),
     ],
 )
 def test_no_cartesian_product_or_python(t, build):
