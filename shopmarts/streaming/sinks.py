@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from shopmarts.sources.workspace import cut_lineage
+from shopmarts.sources.workspace import cut_lineage, discard
 
 BUCKET = "_bucket"
 
@@ -45,19 +45,23 @@ def upsert_by_key(batch: DataFrame, path: str, key: list[str], buckets: int = 64
     # At most ``buckets`` small integers reach the driver.
     touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
     if not touched:
+        discard(updates)
         return
+    written = [updates]
     current = _existing(spark, path)
     if current is None:
         merged = updates
     else:
         kept = current.filter(F.col(BUCKET).isin(touched)).join(updates.select(*key), key, "left_anti")
         merged = cut_lineage(kept.unionByName(updates))
+        written.append(merged)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
     )
+    discard(*written)
 
 
 def read_keyed(spark, path: str) -> DataFrame:
