@@ -24,6 +24,10 @@ def _held_out(folds: int, kept_back: int) -> Column:
     return F.coalesce(fold(folds) == kept_back, F.lit(False))
 
 
+def _count(kind: str | int) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def _span_text(spans: Column, names: tuple[str, ...] | None = None) -> Column:
     """Spans as ``kind:start:end``, comma-joined."""
     kind = (lambda s: F.element_at(F.array(*map(F.lit, names)), s["kind"] + 1)) if names else (lambda s: s["kind"])
@@ -47,7 +51,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in each document: counts per pattern and the places of all findings."""
     found = secrets.scan_secrets(read(spark, folder, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in secrets.BASE_KINDS]
+    counts = [_count(k).alias(f"n_{k}") for k in secrets.BASE_KINDS]
     patterned = F.filter("spans", lambda s: s["kind"] != "entropy")
     return found.select("doc_id", *counts, F.sha2(_span_text(patterned), 256).alias("base_sha256"), _span_text(F.col("spans")).alias("spans"))
 
@@ -55,9 +59,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document: counts per pattern and the places of all findings."""
     found = personal_data.find_personal_data(read(spark, folder, "documents"))
-    counts = [
-        F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("bigint").alias(f"n_{k}") for i, k in enumerate(personal_data.PATTERNS)
-    ]
+    counts = [_count(i).alias(f"n_{k}") for i, k in enumerate(personal_data.PATTERNS)]
     patterned = F.filter("spans", lambda s: s["kind"] < len(personal_data.PATTERNS))
     text = _span_text(F.col("spans"), personal_data.KINDS)
     return found.select("doc_id", *counts, F.sha2(_span_text(patterned, personal_data.KINDS), 256).alias("base_sha256"), text.alias("spans"))
