@@ -12,8 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-#: Pairs are first counted in so many bins; only pairs in well-filled bins are counted exactly.
-BINS = 1 << 20
+#: Pairs are counted in a hash table of so many bins; of pairs that meet in a bin, one is counted.
+BINS = 1 << 18
 SYMBOL = np.dtype("<u4")
 
 
@@ -27,19 +27,23 @@ class Grammar:
     symbols: np.ndarray
 
 
-def _frequent_pairs(symbols: np.ndarray, least: int, most_rules: int) -> np.ndarray:
-    """Keys (left << 32 | right) of the most frequent pairs, sorted."""
-    key = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-    bins = ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
-    crowded = np.bincount(bins, minlength=BINS)
-    if most_rules < BINS:
-        least = max(least, int(np.partition(crowded, -most_rules)[-most_rules]))
-    pairs, counts = np.unique(key[crowded[bins] >= least], return_counts=True)
-    pairs, counts = pairs[counts >= least], counts[counts >= least]
-    return np.sort(pairs[np.argsort(-counts, kind="stable")[:most_rules]])
+def _frequent_pairs(key: np.ndarray, bins: np.ndarray, least: int, most_rules: int) -> tuple[np.ndarray, np.ndarray]:
+    """Frequent pairs, sorted, and for each position the place of its pair
+    among them (-1 for other pairs)."""
+    owner = np.zeros(BINS, np.uint64)
+    owner[bins] = key
+    own = owner[bins] == key
+    counts = np.bincount(bins[own], minlength=BINS)
+    chosen = np.flatnonzero(counts >= least)
+    if len(chosen) > most_rules:
+        chosen = chosen[np.argsort(-counts[chosen], kind="stable")[:most_rules]]
+    chosen = chosen[np.argsort(owner[chosen])]
+    place = np.full(BINS, -1, np.int32)
+    place[chosen] = np.arange(len(chosen))
+    return owner[chosen], np.where(own, place[bins], -1)
 
 
-def compress(ids: np.ndarray, base: int, rounds: int = 4, least: int = 8, rules_a_round: int = 2048) -> Grammar:
+def compress(ids: np.ndarray, base: int, rounds: int = 3, least: int = 8, rules_a_round: int = 4096) -> Grammar:
     """The grammar of ``ids``, all of which are below ``base``.
 
     Each round gives up to ``rules_a_round`` pairs that occur ``least`` times
@@ -50,12 +54,12 @@ def compress(ids: np.ndarray, base: int, rounds: int = 4, least: int = 8, rules_
     for _ in range(rounds):
         if len(symbols) < 2:
             break
-        pairs = _frequent_pairs(symbols, least, rules_a_round)
+        key = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+        bins = ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int32)
+        pairs, place = _frequent_pairs(key, bins, least, rules_a_round)
         if not len(pairs):
             break
-        key = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        place = np.minimum(np.searchsorted(pairs, key), len(pairs) - 1)
-        at = np.flatnonzero(pairs[place] == key)
+        at = np.flatnonzero(place >= 0)
         # Of neighbouring positions take every other one.
         run = np.flatnonzero(np.r_[True, np.diff(at) != 1])
         at = at[(np.arange(len(at)) - run.repeat(np.diff(np.r_[run, len(at)]))) % 2 == 0]

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -28,15 +29,33 @@ from shopmarts.llm.grammar import SYMBOL, Grammar, compress, decode_range, expan
 
 #: A block ends with the document that brings it to so many ids.
 BLOCK_IDS = 1 << 20
-#: Pieces of text whose ids a worker remembers before it starts anew.
-REMEMBERED = 400_000
+#: Words whose ids a worker remembers before it starts anew.
+REMEMBERED = 1_000_000
 #: A space between two visible characters always starts a new token, so the
 #: text on either side of it can be encoded on its own.
 SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
+def _byte_letters() -> dict[int, str]:
+    """Byte-level vocabularies write printable Latin-1 bytes as themselves and
+    the others, in order, as the characters from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder:
-    """Encodes texts with a tokenizer, given as JSON, and remembers the ids of words it has met."""
+    """Encodes texts with a byte-level BPE tokenizer, given as JSON.
+
+    Words repeat, so each is encoded once and its ids, as little-endian
+    32-bit integers, are remembered.
+    """
+
+    letters = _byte_letters()
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -44,20 +63,46 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, np.ndarray] = {}
+        self.model = self.tokenizer.model
+        self.known: dict[str, bytes | None] = {}
+        self.marks = dict(zip(".,!?", self._encode([*".,!?"])))  # after a word these are pieces of their own
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [_packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _letters_only(self, word: str) -> bytes:
+        """A space and a word of letters are one piece to the tokenizer, so its model can take it directly."""
+        piece = (" " + word).encode().decode("latin-1").translate(self.letters)
+        return _packed([token.id for token in self.model.tokenize(piece)])
+
+    def _learn(self, words: set[str]) -> None:
+        """Ids of words as they stand after a space; None where the space belongs to longer white space."""
+        others = []
+        for word in words:
+            if word.isalpha():
+                self.known[word] = self._letters_only(word)
+            elif word[-1:] in self.marks and word[:-1].isalpha():
+                core = self.known.get(word[:-1]) or self._letters_only(word[:-1])
+                self.known[word] = core + self.marks[word[-1]]
+            elif not word or word[0].isspace():
+                self.known[word] = None
+            else:
+                others.append(word)
+        self.known.update(zip(others, self._encode([" " + word for word in others])))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = []
-        for text in texts:
-            first, *rest = SAFE_SPACE.split(text)
-            pieces.append([first, *[" " + piece for piece in rest]])
+        parts = [text.split(" ") for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        known = self.known
-        new = list({piece for parts in pieces for piece in parts if piece not in known})
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[piece] = np.array(found.ids, SYMBOL)
-        return [np.concatenate([known[piece] for piece in parts]) for parts in pieces]
+        self._learn(set().union(*(p[1:] for p in parts)).difference(self.known))
+        first = self._encode([p[0] for p in parts])
+        out = []
+        for text, start, (_, *words) in zip(texts, first, parts):
+            ids = [self.known[word] for word in words]
+            if None in ids:
+                start, *ids = self._encode([piece if i == 0 else " " + piece for i, piece in enumerate(SAFE_SPACE.split(text))])
+            out.append(np.frombuffer(b"".join([start, *ids]), SYMBOL))
+        return out
 
 
 def _slices(batch: pd.DataFrame, chars: int = 2_000_000) -> Iterator[pd.DataFrame]:
