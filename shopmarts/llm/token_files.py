@@ -18,6 +18,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -72,7 +73,7 @@ class Encoder:
 
     def _letters_only(self, word: str) -> bytes:
         """A space and a word of letters are one piece to the tokenizer, so its model can take it directly."""
-        piece = (" " + word).encode().decode("latin-1").translate(self.letters)
+        piece = self.letters[32] + (word if word.isascii() else word.encode().decode("latin-1").translate(self.letters))
         return _packed([token.id for token in self.model.tokenize(piece)])
 
     def _learn(self, words: set[str]) -> None:
@@ -98,13 +99,20 @@ class Encoder:
         first = self._encode([p[0] for p in parts])
         out = []
         for text, start, (_, *words) in zip(texts, first, parts):
-            ids = [self.known[word] for word in words]
-            if None in ids:
-                start, *ids = self._encode([piece if i == 0 else " " + piece for i, piece in enumerate(SAFE_SPACE.split(text))])
-            out.append(np.frombuffer(b"".join([start, *ids]), SYMBOL))
+            try:
+                ids = start + b"".join(map(self.known.__getitem__, words))
+            except TypeError:  # None: the text has longer white space
+                ids = b"".join(self._encode([piece if i == 0 else " " + piece for i, piece in enumerate(SAFE_SPACE.split(text))]))
+            out.append(np.frombuffer(ids, SYMBOL))
         return out
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> Encoder:
+    """The encoder of this Python worker; the next task that it runs goes on with the words learned so far."""
+    return Encoder(tokenizer)
+
+
 def _slices(batch: pd.DataFrame, chars: int = 2_000_000) -> Iterator[pd.DataFrame]:
     """Parts of a batch with about ``chars`` characters each, or one longer text."""
     part = batch["text"].str.len().cumsum() // chars
@@ -136,7 +144,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, start, part = Encoder(tokenizer.value), 0, 0
+        encoder, start, part = _encoder(tokenizer.value), 0, 0
         doc_ids: list = []
         ids: list[np.ndarray] = []
 
