@@ -86,12 +86,16 @@ def revealing_terms(
     least ``share`` of all documents that use it have the value near it and
     when it makes the value 2**``bits`` times likelier than it is anywhere.
     """
-    around = found.select("surroundings").filter(F.size("surroundings") > 0).select(F.explode("surroundings").alias("s"))
-    pairs = around.select(F.col("s.kind"), F.xxhash64("s.value").alias("value"), F.xxhash64("s.near").alias("place"), F.explode(_terms(F.col("s.near"))).alias("term"))
+    around = found.filter(F.size("surroundings") > 0).select("text_key", F.explode("surroundings").alias("s"))
+    pairs = around.select("text_key", F.col("s.kind"), F.xxhash64("s.value").alias("value"), F.xxhash64("s.near").alias("place"), F.explode(_terms(F.col("s.near"))).alias("term"))
+    pairs = cut_lineage(pairs)
     together = (
-        pairs.distinct().groupBy("term", "value", "kind").agg(F.count(F.lit(1)).alias("places")).filter(F.col("places") >= least_places)
+        pairs.drop("text_key").distinct().groupBy("term", "value", "kind").agg(F.count(F.lit(1)).alias("places")).filter(F.col("places") >= least_places)
     )
-    together = cut_lineage(together)
+    # A term has at least as many uses as it has near any protected value;
+    # that rules out common words before uses are counted in all documents.
+    uses_near = pairs.select("term", "text_key").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("uses_near"))
+    together = cut_lineage(together.join(uses_near, "term").filter(F.col("places") >= share * F.col("uses_near")).drop("uses_near"))
     empty = together.select("term", "kind", F.lit(0.0).alias("share")).limit(0)
     if together.isEmpty():
         return empty
