@@ -23,6 +23,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Documents of a source are dealt to so many slots; only one slot per source is ever sorted.
 SLOTS = 4096
 NEWTON_STEPS = 60
+#: Files of tables with one row per source, which are small.
+FILES = 4
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), volume: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -34,9 +36,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), volum
     source's size; the excess is shared by weight among the others until
     none is above its limit.
     """
-    ranked = assign_keys(sizes.withColumn("_last", F.col("source").isNull()), "_rank", ["_last", "source"], start=0)
+    ranked = assign_keys(sizes.withColumn("_last", F.col("source").isNull()), "_rank", ["_last", "source"], start=0, num_partitions=FILES)
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("_rank") % len(weights) + 1).cast("int"))
-    weighed = cut_lineage(ranked.select("source", "source_size", weight.alias("weight"), (F.col("source_size") * most).alias("limit")))
+    weighed = ranked.select("source", "source_size", weight.alias("weight"), (F.col("source_size") * most).alias("limit"))
+    weighed = cut_lineage(weighed.coalesce(FILES))
     total = (weighed.agg(F.sum("source_size")).first()[0] or 0) * volume
     level, full = 0.0, None
     while True:  # each pass fills more sources or is the last
@@ -80,7 +83,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), volume: float = 1
     ).withColumn("_slot", F.pmod("_hash", F.lit(SLOTS)).cast("int"))
     slots = cut_lineage(sized.groupBy(F.col("_source").alias("source"), F.col("_slot").alias("slot")).agg(F.sum("size").alias("words")))
     sizes = slots.groupBy("source").agg(F.sum("words").alias("source_size"))
-    rated = cut_lineage(document_rates(source_targets(sizes, weights, volume, most)))
+    rated = document_rates(source_targets(sizes, weights, volume, most))
     # The rate's whole part goes to every document of a source; one copy more
     # goes to the first slots, up to the slot in which the target is reached.
     whole = F.floor(F.col("rate") + 1e-9)
@@ -97,6 +100,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), volume: float = 1
     plan = cut_lineage(
         rated.join(reached.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s")), "left")
         .select("source", "source_size", "target", "whole", F.coalesce("slot", F.when(F.col("extra") > 0, SLOTS).otherwise(-1)).alias("edge"), "rest")
+        .coalesce(FILES)
     )
     dealt = sized.join(plan, F.col("_source").eqNullSafe(F.col("source")))
     columns = ["row", "size", "source_size", "target"]
