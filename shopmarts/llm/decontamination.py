@@ -85,7 +85,7 @@ class Finder:
     def find(self, text: str | None) -> dict[int, int]:
         """Edits per item that the text holds, by the item's number."""
         text, found, tried = normalized(text), {}, set()
-        for end, (length, places) in self.automaton.iter(text) if text else ():
+        for end, (length, places) in self.automaton.iter(text) if text and self.items else ():
             for number, offset in places:
                 item = self.items[number][1]
                 begin = end + 1 - length - offset
