@@ -2,28 +2,26 @@
 
 * distinct buyers per product: HyperLogLog++ (``approx_count_distinct``);
 * order value quantiles: Greenwald-Khanna summaries (``percentile_approx``);
-* best-selling products: Misra-Gries heavy-hitter summaries, built per
-  partition and merged;
+* best-selling products: a frequent-items sketch (``approx_top_k``);
 * a stratified sample decided per order by a keyed draw.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmarts.functions.draws import uniform_unit
 from shopmarts.operators.lines import dedupe_lines
-from shopmarts.sources.workspace import cut_lineage
 
 
 def approx_distinct_buyers_per_product(order_details: DataFrame, orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated number of different customers per product (relative
-    standard deviation ``rsd``)."""
-    pairs = order_details.select("order_id", "product_id").distinct()
+    standard deviation ``rsd``).  The sketch ignores repeats, so repeated
+    lines need no removal first."""
+    pairs = order_details.select("order_id", "product_id")
     return (
         pairs.join(orders.select("order_id", "user_id"), "order_id", "inner")
         .groupBy("product_id")
@@ -44,52 +42,20 @@ def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 10_000) -> D
     )
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Reduce item counts to at most ``k`` counters (each undercounts by at
-    most the removed mass / (k+1))."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def _partition_summaries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            ids = batch["product_id"].dropna()
-            total += int(len(batch))
-            merged = summary.add(ids.value_counts(), fill_value=0).astype("int64")
-            summary = _misra_gries(merged, k)
-        out = pd.DataFrame({"product_id": summary.index.astype("int64"), "count": summary.values.astype("int64")})
-        # One row with a NULL product carries the partition's line count.
-        tally = pd.DataFrame({"product_id": [None], "count": [total]})
-        yield pd.concat([out, tally], ignore_index=True).astype({"count": "int64"})
-
-    return summarize
-
-
-def approx_top_products(order_details: DataFrame, share: float = 0.01, k: int = 1000) -> DataFrame:
+def approx_top_products(order_details: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Products holding at least ``share`` of all (distinct) lines.
 
-    Every partition keeps a Misra-Gries summary of at most ``k`` counters
-    while it streams its lines.  A partition's counter undercounts by at
-    most N_i/(k+1), so the summed summaries undercount by at most N/(k+1).
-    Reporting sums of at least share*N - N/(k+1) therefore finds every
-    product at ``share`` and none below share - 2N/(k+1); the estimate is
-    shifted up by half the bound, halving the worst-case error.  The merged
-    table holds at most k rows per partition, whatever the data size.
+    One aggregation keeps a frequent-items sketch of ``tracked`` counters per
+    task and merges them; counts are exact as long as no more products than
+    that occur, and off by a small multiple of lines / ``tracked`` beyond.
     """
-    lines = dedupe_lines(order_details.select("order_detail_id", "product_id")).select("product_id")
-    summaries = lines.mapInPandas(_partition_summaries(k), "product_id bigint, count bigint")
-    totals = cut_lineage(summaries.groupBy("product_id").agg(F.sum("count").alias("count")))
-    n = totals.filter(F.col("product_id").isNull()).agg(F.sum("count")).first()[0] or 0
-    bound = n / float(k + 1)
-    return totals.filter(
-        F.col("product_id").isNotNull() & (F.col("count") >= F.lit(share * n - bound))
-    ).select("product_id", (F.col("count") + F.lit(bound / 2)).cast("double").alias("line_count_estimate"))
+    lines = dedupe_lines(order_details.select("order_detail_id", "product_id"))
+    most = min(tracked, 2 * ceil(1 / share))
+    summary = lines.agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(product_id, {most}, {tracked})").alias("top")
+    )
+    found = summary.select("n", F.explode("top").alias("t")).filter(F.col("t.count") >= share * F.col("n"))
+    return found.select(F.col("t.item").alias("product_id"), F.col("t.count").cast("double").alias("line_count_estimate"))
 
 
 def sample_by_key(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:

@@ -37,16 +37,22 @@ def order_changes(source: DataFrame, replica: DataFrame, key: str = "order_id")
     )
 
 
-def merge_into_replica(source: DataFrame, replica: DataFrame, key: str = "order_id") -> tuple[DataFrame, DataFrame]:
-    """The replica after an upsert from the source, and the change counts.
+def compare_with_replica(source: DataFrame, replica: DataFrame, key: str = "order_id") -> DataFrame:
+    """Each order's state after an upsert, with its ``change``.
 
-    Unchanged rows are kept from the replica (one copy), changed and new
-    rows come from the source, vanished rows are dropped.
+    One full outer join tells insert, update, delete, repeat (unchanged, but
+    stored more than once) and same apart.  All columns are the source's;
+    those of a deleted order are null but for its key.
     """
-    changes = order_changes(source, replica, key)
-    touched = changes.select(key)
-    kept = replica.distinct().join(touched, key, "left_anti").join(source.select(key), key, "left_semi")
-    fresh = source.join(changes.filter(F.col("change") != "delete").select(key), key, "left_semi")
-    merged = kept.select(*source.columns).unionByName(fresh.select(*source.columns))
-    counts = changes.groupBy("change").agg(F.count(F.lit(1)).alias("rows"))
-    return merged, counts
+    values = [c for c in source.columns if c != key]
+    new = source.select(key, F.struct(*values).alias("_new"))
+    old = replica.groupBy(*source.columns).agg(F.count(F.lit(1)).alias("_copies")).select(key, F.struct(*values).alias("_old"), "_copies")
+    change = (
+        F.when(F.col("_old").isNull(), "insert")
+        .when(F.col("_new").isNull(), "delete")
+        .when(~F.col("_old").eqNullSafe(F.col("_new")), "update")
+        .when(F.col("_copies") > 1, "repeat")
+        .otherwise("same")
+    )
+    both = new.join(old, key, "full_outer").withColumn("change", change)
+    return both.select(*[F.col(c) if c == key else F.col("_new")[c].alias(c) for c in source.columns], "change")

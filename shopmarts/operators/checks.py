@@ -67,15 +67,20 @@ def delivery_date_violations(orders: DataFrame, as_of) -> DataFrame:
 
 
 def unsold_products(products: DataFrame, order_details: DataFrame) -> DataFrame:
-    """Catalogue products that no order line mentions."""
-    return products.join(order_details.select("product_id"), "product_id", "left_anti").select(
+    """Catalogue products that no order line mentions.
+
+    The lines are reduced to distinct products before the shuffle, so that a
+    best seller is one row in the join.
+    """
+    return products.join(order_details.select("product_id").distinct(), "product_id", "left_anti").select(
         "product_id", "name", "category_id", "stock_quantity"
     )
 
 
 def inactive_users(users: DataFrame, orders: DataFrame) -> DataFrame:
-    """Registered customers who never placed an order."""
-    return users.join(orders.select("user_id"), "user_id", "left_anti").select(
+    """Registered customers who never placed an order (one row per ordering
+    customer enters the join, however many orders they have)."""
+    return users.join(orders.select("user_id").distinct(), "user_id", "left_anti").select(
         "user_id", "first_name", "last_name", "registration_date"
     )
 

@@ -22,16 +22,16 @@ from shopmarts.schemas import CATEGORIES, MONEY, ORDER_DETAILS, ORDERS, PRODUCTS
 
 # The ten root departments of the category tree, in id order 1..10.
 ROOT_CATEGORIES = [
-    "Home Appliances",
-    "Fashion",
-    "Beauty Products",
-    "Sports Gear",
-    "Electronics",
-    "Books",
-    "Toys",
-    "Automotive Accessories",
-    "Gardening Supplies",
-    "Health",
+    "Kitchen and Cooking",
+    "Clothes and Shoes",
+    "Phones and Computers",
+    "Furniture",
+    "Bicycles and Camping",
+    "Music and Film",
+    "Stationery",
+    "Pets",
+    "Tools and Paint",
+    "Food and Drink",
 ]
 
 # Our own small vocabularies for names and catalogue text.

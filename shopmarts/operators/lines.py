@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopmarts.functions.casts import checked_cast
 from shopmarts.schemas import MONEY, SUM_MONEY
+from shopmarts.sources.workspace import cut_lineage
 
 ORDER_COLUMNS = ("order_id", "user_id", "order_date", "total_amount", "status", "delivery_date")
 
@@ -111,6 +112,9 @@ def drop_empty_orders(orders: DataFrame, order_details: DataFrame) -> tuple[Data
 
 
 def settle_orders(orders: DataFrame, order_details: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Reconcile totals with their lines, then delete orders left at zero."""
-    reconciled = reconcile_order_totals(orders, order_details, dedupe)
+    """Reconcile totals with their lines, then delete orders left at zero.
+
+    The reconciled orders feed both results, so they are computed once.
+    """
+    reconciled = cut_lineage(reconcile_order_totals(orders, order_details, dedupe))
     return drop_empty_orders(reconciled, order_details)

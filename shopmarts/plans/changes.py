@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopmarts.operators import cdc
 from shopmarts.operators.facts import order_line_facts
 from shopmarts.plans.marts import target_store
 from shopmarts.schemas import ORDERS
 from shopmarts.sources.store import overwrite_table, read_table
-from shopmarts.sources.tables import load
-from shopmarts.sources.workspace import cut_lineage
+from shopmarts.sources.tables import as_store, load
+from shopmarts.sources.workspace import cut_lineage, discard
+
+BUCKET = "_bucket"
+FILES_PER_MONTH = 8
 
 
 def run_replica_diff(spark: SparkSession, source) -> DataFrame:
@@ -18,22 +24,52 @@ def run_replica_diff(spark: SparkSession, source) -> DataFrame:
     return cdc.order_changes(load(spark, source, "shop_orders"), load(spark, source, "replica_orders"))
 
 
-def merge_orders(spark: SparkSession, source, target, table: str = "replica_orders") -> DataFrame:
-    """Upsert the target's copy of the orders to match the source.
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int").alias(BUCKET)
+
+
+def write_in_buckets(orders: DataFrame, path: str, buckets: int) -> None:
+    """Lay out a copy of the orders in hash buckets of their id, so that a merge can replace single buckets."""
+    orders.select("*", _bucket(buckets)).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+def merge_orders(spark: SparkSession, source, target, table: str = "replica_orders", buckets: int = 64) -> DataFrame:
+    """Upsert the target's copy of the orders to match the source, in place.
 
-    The merged state is checkpointed in the shared folder before the target
-    is replaced, so the write never reads the table it replaces.  The merged
-    state depends only on the source, so a rerun or a resumed run leaves the
-    same table.  Returns the counts of inserted, updated and deleted orders,
-    also written as ``{table}_merge_report``.
+    A parquet copy lies in hash buckets of the order id (a copy without
+    buckets gets them first).  One comparison finds what changed; buckets
+    without changes keep their files, the others are replaced one folder at
+    a time.  After a stop some buckets are new and the rest still old, so a
+    rerun finds and merges just the rest.  A database table is replaced
+    whole.  Returns the counts of inserted, updated and deleted orders, also
+    written as ``{table}_merge_report``.
     """
+    dst = as_store(target)
     orders = load(spark, source, "shop_orders")
-    current = read_table(spark, target, table, ORDERS)
-    merged, counts = cdc.merge_into_replica(orders, current)
-    merged = cut_lineage(merged)
-    counts = cut_lineage(counts)
-    overwrite_table(merged, target, table)
-    overwrite_table(counts, target, f"{table}_merge_report")
+    if dst.kind == "parquet" and BUCKET not in spark.read.parquet(dst.table_path(table)).columns:
+        plain = cut_lineage(read_table(spark, dst, table, ORDERS))
+        write_in_buckets(plain, dst.table_path(table), buckets)
+    compared = cdc.compare_with_replica(orders, read_table(spark, dst, table, ORDERS))
+    compared = cut_lineage(compared.select("*", _bucket(buckets)))
+    # At most five numbers per bucket reach the driver.
+    found = compared.groupBy(BUCKET, "change").count().collect()
+    touched = {r[BUCKET] for r in found if r["change"] != "same"}
+    left = {r[BUCKET] for r in found if r["change"] != "delete"}
+    merged = compared.filter(F.col("change") != "delete").drop("change")
+    if dst.kind == "jdbc":
+        overwrite_table(merged.drop(BUCKET), dst, table)
+    else:
+        if touched & left:
+            changed = merged.filter(F.col(BUCKET).isin(sorted(touched & left))).repartition(BUCKET)
+            changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(dst.table_path(table))
+        for bucket in sorted(touched - left):  # all its orders are gone
+            merged.drop(BUCKET).limit(0).write.mode("overwrite").parquet(f"{dst.table_path(table)}/{BUCKET}={bucket}")
+    totals = Counter()
+    for r in found:
+        totals[r["change"]] += r["count"]
+    counts = spark.createDataFrame([(c, totals[c]) for c in ("delete", "insert", "update") if totals[c]], "change string, rows bigint")
+    overwrite_table(counts, dst, f"{table}_merge_report")
+    discard(compared)
     return counts
 
 
@@ -55,7 +91,9 @@ def run_order_line_facts(spark: SparkSession, source, target=None) -> DataFrame:
         load(spark, source, "products"),
         load(spark, source, "categories"),
     )
-    facts.write.mode("overwrite").partitionBy("order_month").parquet(dst.table_path("order_line_facts"))
+    # A month's rows go to a few tasks, so that a month has few files.
+    spread = facts.repartition("order_month", F.pmod(F.xxhash64("order_detail_id"), F.lit(FILES_PER_MONTH)))
+    spread.write.mode("overwrite").partitionBy("order_month").parquet(dst.table_path("order_line_facts"))
     back = spark.read.schema(facts.schema).parquet(dst.table_path("order_line_facts"))
     return back.select(*facts.columns)
 

@@ -15,42 +15,42 @@ from shopmarts.operators.keys import assign_keys
 from shopmarts.operators.orders import conform, derive_delivery_date, truncate_to_day
 from shopmarts.plans.concurrency import run_all
 from shopmarts.plans.marts import DEFAULT_AS_OF, REFRESH_MARTS_SQL, refresh_marts, target_store
-from shopmarts.schemas import ORDER_DETAILS, ORDERS, PRIMARY_KEYS, PRODUCTS, SOURCE_TABLES, TABLE_SCHEMAS, USERS
-from shopmarts.sources.store import append_table, jdbc_partitioning, overwrite_table, read_table, same_table
+from shopmarts.schemas import ORDER_DETAILS, ORDERS, PRODUCTS, SOURCE_TABLES, TABLE_SCHEMAS, USERS
+from shopmarts.sources.store import append_table, overwrite_table, read_table, same_table
 from shopmarts.sources.tables import as_store, load
 
 
+def replace_elsewhere(rows: DataFrame, source, target, table: str) -> None:
+    """Write a changed table to the target; refuse when that is the table it was read from."""
+    src, dst = as_store(source), as_store(target)
+    if same_table(src, dst, table):
+        raise ValueError(f"refusing to overwrite {src.describe(table)}: the job reads from it")
+    overwrite_table(rows, dst, table)
+
+
 # ---------------------------------------------------------------- replication
 
 
-def replicate_table(spark: SparkSession, source, target, table: str, jdbc_partitions: int | None = None) -> int:
+def replicate_table(spark: SparkSession, source, target, table: str) -> int:
     """Copy one table whole, unchanged, replacing the target's copy.
 
     An identical source and target is rejected before anything is written.
-    From a JDBC source, ``jdbc_partitions`` splits the scan into that many
-    ranges of the table's key instead of reading it in one task.  Returns
-    the number of rows read back from the target.
+    Returns the number of rows read back from the target.
     """
     src, dst = as_store(source), as_store(target)
     if same_table(src, dst, table):
         raise ValueError(f"source and target of {table} are the same table: {src.describe(table)}")
-    partitioning = None
-    if src.kind == "jdbc" and jdbc_partitions and table in PRIMARY_KEYS:
-        partitioning = jdbc_partitioning(spark, src, table, PRIMARY_KEYS[table], jdbc_partitions)
-    rows = read_table(spark, src, table, TABLE_SCHEMAS.get(table), partitioning)
-    overwrite_table(rows, dst, table)
+    overwrite_table(read_table(spark, src, table, TABLE_SCHEMAS.get(table)), dst, table)
     return read_table(spark, dst, table, TABLE_SCHEMAS.get(table)).count()
 
 
-def replicate_tables(
-    spark: SparkSession, source, target, tables=SOURCE_TABLES, jdbc_partitions: int | None = None
-) -> DataFrame:
+def replicate_tables(spark: SparkSession, source, target, tables=SOURCE_TABLES) -> DataFrame:
     """Copy each table independently; (table_name, row_count) read back."""
     src, dst = as_store(source), as_store(target)
     for table in tables:
         if same_table(src, dst, table):
             raise ValueError(f"source and target of {table} are the same table")
-    counts = run_all([lambda t=t: (t, replicate_table(spark, src, dst, t, jdbc_partitions)) for t in tables])
+    counts = run_all([lambda t=t: (t, replicate_table(spark, src, dst, t)) for t in tables])
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -95,7 +95,7 @@ def run_append_rows(spark: SparkSession, source, target=None) -> DataFrame:
 def run_dedupe_order_lines(spark: SparkSession, source, target=None) -> DataFrame:
     """Write the order lines with repeats collapsed to one row per line id."""
     dst = target_store(spark, target, "dedupe")
-    overwrite_table(L.dedupe_lines(load(spark, source, "order_details")), dst, "order_details")
+    replace_elsewhere(L.dedupe_lines(load(spark, source, "order_details")), source, dst, "order_details")
     return read_table(spark, dst, "order_details", ORDER_DETAILS)
 
 
@@ -117,7 +117,7 @@ def run_price_order_lines(spark: SparkSession, source, target=None) -> DataFrame
             f"order line {first[0]['order_detail_id']} has no priced product {first[0]['product_id']}; nothing written"
         )
     dst = target_store(spark, target, "priced")
-    overwrite_table(L.price_lines(lines, products), dst, "order_details")
+    replace_elsewhere(L.price_lines(lines, products), source, dst, "order_details")
     return read_table(spark, dst, "order_details", ORDER_DETAILS)
 
 
@@ -125,7 +125,7 @@ def run_reconcile_order_totals(spark: SparkSession, source, target=None) -> Data
     """Orders with their totals set to the sum of their lines, written anew."""
     dst = target_store(spark, target, "reconciled")
     out = L.reconcile_order_totals(load(spark, source, "shop_orders"), load(spark, source, "order_details"))
-    overwrite_table(out, dst, "shop_orders")
+    replace_elsewhere(out, source, dst, "shop_orders")
     return read_table(spark, dst, "shop_orders", ORDERS)
 
 
@@ -133,8 +133,8 @@ def run_drop_empty_orders(spark: SparkSession, source, target=None) -> DataFrame
     """Delete orders whose stored total is 0.00 with their lines; kept orders."""
     dst = target_store(spark, target, "pruned")
     orders, lines = L.drop_empty_orders(load(spark, source, "shop_orders"), load(spark, source, "order_details"))
-    overwrite_table(orders, dst, "shop_orders")
-    overwrite_table(lines, dst, "order_details")
+    replace_elsewhere(orders, source, dst, "shop_orders")
+    replace_elsewhere(lines, source, dst, "order_details")
     return read_table(spark, dst, "shop_orders", ORDERS)
 
 
@@ -142,8 +142,8 @@ def run_settle_orders(spark: SparkSession, source, target=None) -> DataFrame:
     """Reconcile totals, then delete orders left at zero; remaining orders."""
     dst = target_store(spark, target, "settled")
     orders, lines = L.settle_orders(load(spark, source, "shop_orders"), load(spark, source, "order_details"))
-    overwrite_table(orders, dst, "shop_orders")
-    overwrite_table(lines, dst, "order_details")
+    replace_elsewhere(orders, source, dst, "shop_orders")
+    replace_elsewhere(lines, source, dst, "order_details")
     return read_table(spark, dst, "shop_orders", ORDERS)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopmarts.operators import checks, integrity
 from shopmarts.plans.concurrency import run_all
 from shopmarts.plans.marts import DEFAULT_AS_OF, target_store
-from shopmarts.schemas import PRIMARY_KEYS, SOURCE_TABLES
+from shopmarts.schemas import PRIMARY_KEYS, SOURCE_TABLES, TABLE_SCHEMAS, as_nullable
 from shopmarts.sources.store import overwrite_table, read_table
 from shopmarts.sources.tables import as_store, load
 
@@ -54,8 +54,10 @@ def run_quarantine_bad_rows(spark: SparkSession, source, target=None) -> DataFra
         def task() -> DataFrame:
             status = F.when(F.size("_rules") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
             path = dst.table_path(f"validated_{table}")
-            df.withColumn("row_status", status).write.mode("overwrite").partitionBy("row_status").parquet(path)
-            written = spark.read.parquet(path).filter(F.col("row_status") == "quarantined")
+            split = df.withColumn("row_status", status)
+            split.write.mode("overwrite").partitionBy("row_status").parquet(path)
+            # An empty table leaves no file to take the schema from.
+            written = spark.read.schema(split.schema).parquet(path).filter(F.col("row_status") == "quarantined")
             return integrity.broken_rules(table, written)
 
         return task
@@ -68,7 +70,8 @@ def run_quarantine_bad_rows(spark: SparkSession, source, target=None) -> DataFra
 def clean_rows(spark: SparkSession, target, table: str) -> DataFrame:
     """The clean rows of ``table`` written by :func:`run_quarantine_bad_rows`."""
     path = as_store(target).table_path(f"validated_{table}")
-    return spark.read.parquet(path).filter(F.col("row_status") == "clean").drop("row_status", "_rules")
+    schema = as_nullable(TABLE_SCHEMAS[table]).add("row_status", "string")
+    return spark.read.schema(schema).parquet(path).filter(F.col("row_status") == "clean").drop("row_status")
 
 
 def run_order_total_mismatches(spark: SparkSession, source) -> DataFrame:

@@ -14,13 +14,15 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from functools import reduce
 from typing import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopmarts.schemas import as_nullable
+from shopmarts.schemas import PRIMARY_KEYS, as_nullable
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,8 @@ class Store:
     location: str
     options: Mapping[str, str] = field(default_factory=dict)
     suffix: str = ".parquet"
+    partitions: int | None = None
+    keys: Mapping[str, str] = field(default_factory=dict)
 
     def describe(self, table: str) -> str:
         if self.kind == "parquet":
@@ -51,12 +55,16 @@ def jdbc_store(
     password: str | None = None,
     driver: str | None = None,
     schema: str | None = None,
+    partitions: int | None = None,
+    keys: Mapping[str, str] | None = None,
     **options: str,
 ) -> Store:
     """A JDBC database, e.g. ``jdbc:postgresql://host:5432/shop``.
 
     ``schema`` qualifies every table name; PostgreSQL names are quoted so
-    that mixed-case table names keep their case.
+    that mixed-case table names keep their case.  With ``partitions`` every
+    table is read in that many ranges of its key; ``keys`` names the key
+    column of tables that are not the shop's own.
     """
     opts = dict(options)
     if user is not None:
@@ -67,7 +75,7 @@ def jdbc_store(
         opts["driver"] = driver
     if schema is not None:
         opts["__schema"] = schema
-    return Store("jdbc", url, opts, "")
+    return Store("jdbc", url, opts, "", partitions, keys or {})
 
 
 def qualified_name(store: Store, table: str) -> str:
@@ -100,6 +108,28 @@ class JdbcPartitioning:
     fetch_size: int = 10_000
 
 
+def partition_key(store: Store, table: str) -> str:
+    """The numeric column that splits a table's scan: the one the store names, else the shop's own key."""
+    key = store.keys.get(table) or PRIMARY_KEYS.get(table)
+    if key is None:
+        raise ValueError(f"name a numeric key column of {table} in the store's keys to read it in parallel")
+    return key
+
+
+def jdbc_read_options(store: Store, table: str, partitioning: JdbcPartitioning | None = None) -> dict[str, str]:
+    """Options of Spark's JDBC reader for a whole table, in ranges of its key if planned."""
+    options = {"url": store.location, "dbtable": qualified_name(store, table), "preferTimestampNTZ": "true", **_jdbc_options(store)}
+    if partitioning is not None:
+        options |= {
+            "partitionColumn": partitioning.column,
+            "lowerBound": str(partitioning.lower),
+            "upperBound": str(partitioning.upper),
+            "numPartitions": str(partitioning.num_partitions),
+            "fetchsize": str(partitioning.fetch_size),
+        }
+    return options
+
+
 def jdbc_partitioning(
     spark: SparkSession, store: Store, table: str, column: str, num_partitions: int, fetch_size: int = 10_000
 ) -> JdbcPartitioning | None:
@@ -123,9 +153,19 @@ def jdbc_partitioning(
 
 
 def _canonical(path: str) -> str:
-    if "://" in path or path.startswith("file:"):
-        return path.rstrip("/")
-    return os.path.realpath(path)
+    """One spelling per folder: scheme and host filled in from the cluster's
+    settings, and links resolved on the local file system."""
+    spark = SparkSession.active()
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    qualified = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path)
+    if qualified.toUri().getScheme() == "file":
+        return "file:" + os.path.realpath(qualified.toUri().getPath())
+    return qualified.toString().rstrip("/")
+
+
+def _database(store: Store) -> str:
+    """The database that a JDBC URL names, without its connection options."""
+    return store.location.split("?")[0].split(";")[0].rstrip("/").lower()
 
 
 def same_table(a: Store, b: Store, table: str) -> bool:
@@ -134,7 +174,7 @@ def same_table(a: Store, b: Store, table: str) -> bool:
         return False
     if a.kind == "parquet":
         return _canonical(a.table_path(table)) == _canonical(b.table_path(table))
-    return a.location == b.location and qualified_name(a, table) == qualified_name(b, table)
+    return _database(a) == _database(b) and qualified_name(a, table) == qualified_name(b, table)
 
 
 def read_table(
@@ -150,23 +190,11 @@ def read_table(
     if store.kind == "parquet":
         reader = spark.read
         if schema is not None:
-            reader = reader.schema(schema)
+            return reader.schema(schema).parquet(store.table_path(table)).select(*schema.fieldNames())
         return reader.parquet(store.table_path(table))
-    reader = (
-        spark.read.format("jdbc")
-        .option("url", store.location)
-        .option("dbtable", qualified_name(store, table))
-        .option("preferTimestampNTZ", "true")
-        .options(**_jdbc_options(store))
-    )
-    if partitioning is not None:
-        reader = (
-            reader.option("partitionColumn", partitioning.column)
-            .option("lowerBound", str(partitioning.lower))
-            .option("upperBound", str(partitioning.upper))
-            .option("numPartitions", str(partitioning.num_partitions))
-            .option("fetchsize", str(partitioning.fetch_size))
-        )
+    if partitioning is None and store.partitions:
+        partitioning = jdbc_partitioning(spark, store, table, partition_key(store, table), store.partitions)
+    reader = spark.read.format("jdbc").options(**jdbc_read_options(store, table, partitioning))
     df = reader.load()
     if schema is not None:
         df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -178,9 +206,8 @@ def _reject_self_overwrite(df: DataFrame, store: Store, table: str) -> None:
     if store.kind != "parquet":
         return
     target = _canonical(store.table_path(table))
-    for f in df.inputFiles():
-        path = f[len("file:"):] if f.startswith("file:") else f
-        if _canonical(path).startswith(target.rstrip("/") + "/") or _canonical(path) == target:
+    for folder in {os.path.dirname(unquote(f)) for f in df.inputFiles()}:
+        if f"{_canonical(folder)}/".startswith(f"{target}/"):
             raise ValueError(f"refusing to overwrite {target}: the plan reads from it")
 
 
@@ -257,6 +284,15 @@ def read_snapshot(spark: SparkSession, store: Store, table: str, as_of, schema=N
     return read_table(spark, store, snapshot_name(table, day), schema)
 
 
-def read_snapshots(spark: SparkSession, store: Store, table: str) -> DataFrame:
-    """All parquet snapshots of a table, with a ``snapshot_date`` column to prune on."""
+def read_snapshots(spark: SparkSession, store: Store, table: str, days=()) -> DataFrame:
+    """Snapshots of a table, with a ``snapshot_date`` column.
+
+    A parquet store gives all of them, to prune on that column; a database
+    has one table per day, so the ``days`` to read must be named.
+    """
+    if store.kind == "jdbc":
+        if not days:
+            raise ValueError("name the days whose snapshots to read from a database")
+        parts = [read_snapshot(spark, store, table, d).withColumn("snapshot_date", F.lit(_day(d))) for d in days]
+        return reduce(DataFrame.unionByName, parts)
     return spark.read.parquet(store.table_path(table))

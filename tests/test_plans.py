@@ -7,8 +7,9 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
-from shopmarts.operators import analytics, checks, learning, marts
+from shopmarts.operators import analytics, approx, checks, learning, marts
 from shopmarts.operators import lines as L
 from shopmarts.sources.tables import load
 
@@ -44,6 +45,12 @@ def test_filters_reach_the_scan(spark, sf01):
     assert "PushedFilters" in text and "EqualTo(status,Paid)" in text
 
 
+def _recommendations(t):
+    bought = learning.purchases(t["order_details"], t["shop_orders"])
+    customers = bought.groupBy("user_id").agg(F.lit(0).alias("taste_group"), F.count(F.lit(1)).alias("n_bought"))
+    return learning.recommend_products(bought, t["products"], customers, groups=1)
+
+
 @pytest.mark.parametrize(
     "build",
     [
@@ -56,15 +63,37 @@ def test_filters_reach_the_scan(spark, sf01):
         lambda t: analytics.top_products_per_category(t["order_details"], t["products"]),
         lambda t: analytics.loyalty_tier_revenue(t["shop_users"], t["shop_orders"]),
         lambda t: checks.order_total_mismatches(t["shop_orders"], t["order_details"]),
-        lambda t: learning.recommend_products(t["order_details"], t["shop_orders"], t["products"], hot_neighbours=5),
+        lambda t: checks.unsold_products(t["products"], t["order_details"]),
+        lambda t: approx.approx_top_products(t["order_details"]),
+        lambda t: learning.forecast_weekly_demand(t["order_details"], t["shop_orders"], "2025-01-02"),
+        _recommendations,
     ],
 )
 def test_no_cartesian_product_or_python(t, build):
     text = plan(build(t))
-    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas"):
         assert bad not in text
 
 
 def test_top_k_is_cut_before_the_shuffle(t):
     text = plan(analytics.top_products_per_category(t["order_details"], t["products"]))
     assert "WindowGroupLimit" in text
+
+
+@pytest.mark.parametrize(
+    "build, key",
+    [
+        (lambda t: checks.unsold_products(t["products"], t["order_details"]), "product_id"),
+        (lambda t: checks.inactive_users(t["shop_users"], t["shop_orders"]), "user_id"),
+    ],
+)
+def test_hot_keys_are_one_row_before_the_anti_join(t, build, key):
+    text = build(t)._jdf.queryExecution().executedPlan().toString()
+    right = text[text.rindex("Exchange" if text.count("Exchange") else "HashAggregate") :]
+    assert f"HashAggregate(keys=[{key}" in right
+
+
+def test_settled_orders_read_the_lines_twice_at_most(t):
+    orders, lines = L.settle_orders(t["shop_orders"], t["order_details"])
+    assert "order_details" not in plan(orders)
+    assert plan(lines).count("order_details.parquet") == 1

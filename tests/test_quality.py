@@ -84,6 +84,27 @@ def test_quarantine_matches_brute_force(spark, odd):
         assert df.count() + int(in_bad.sum()) == len(distinct)
 
 
+SOURCES = ["shop_users", "categories", "products", "shop_orders", "order_details"]
+
+
+def test_quarantine_job_writes_clean_and_bad_rows(spark, odd, tmp_path):
+    found = {(r[0], r[1], r[2]) for r in quality.run_quarantine_bad_rows(spark, odd, str(tmp_path)).collect()}
+    tables = {t: spark.read.parquet(f"{odd}/{t}.parquet") for t in SOURCES}
+    assert found == _brute_force_quarantine({t: pd.read_parquet(f"{odd}/{t}.parquet") for t in SOURCES})
+    for name, clean in integrity.quarantine(tables)[0].items():
+        assert quality.clean_rows(spark, str(tmp_path), name).count() == clean.count()
+
+
+def test_quarantine_job_accepts_empty_tables(spark, odd, tmp_path):
+    for t in SOURCES:
+        rows = spark.read.parquet(f"{odd}/{t}.parquet")
+        (rows.limit(0) if t in ("order_details", "categories") else rows).write.parquet(f"{tmp_path}/in/{t}.parquet")
+    found = quality.run_quarantine_bad_rows(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert found.filter("table_name = 'order_details'").count() == 0
+    assert found.filter("table_name = 'products'").count() > 0
+    assert quality.clean_rows(spark, f"{tmp_path}/out", "order_details").count() == 0
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [
