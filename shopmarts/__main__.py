@@ -19,10 +19,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from shopmarts.plans import analytics, catalog, changes, generation, learning, loads, marts, quality, streams
+from shopmarts.plans import analytics, catalog, changes, generation, learning, lifecycle, loads, marts, quality, streams
 from shopmarts.sources.store import Store, jdbc_store
 
-MODULES = (marts, loads, quality, analytics, catalog, changes, streams, learning, generation)
+MODULES = (marts, loads, quality, analytics, catalog, changes, streams, learning, lifecycle, generation)
 
 
 def jobs() -> dict:

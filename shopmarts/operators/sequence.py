@@ -57,3 +57,28 @@ def with_previous(
         prev = F.when(first_in_part, F.col(f"_tail.{c}")).otherwise(F.col(f"_prev_{c}"))
         out.append(F.when(same_key, prev).alias(f"prev_{c}"))
     return joined.select(*out)
+
+
+def running_before(
+    df: DataFrame, key: str, order_by: list[str], value: str, name: str, num_partitions: int | None = None
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the earlier rows of the same ``key``.
+
+    As in :func:`with_previous`, a hot key spans several partitions; what its
+    earlier partitions add up to is kept for such keys only, at most one
+    row per partition.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [key, *order_by]
+    placed = cut_lineage(df.repartitionByRange(n, *sort_cols).withColumn("_part", F.spark_partition_id()))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        placed.groupBy("_part", key)
+        .agg(F.sum(value).alias("_sum"))
+        .select("_part", F.col(key).alias("_key"), F.sum("_sum").over(earlier).alias("_carried"))
+        .filter("_carried is not null")
+    )
+    within = Window.partitionBy("_part", key).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    summed = placed.withColumn("_within", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    joined = summed.join(F.broadcast(carried.withColumnRenamed("_part", "_p")), (F.col("_part") == F.col("_p")) & F.col(key).eqNullSafe(F.col("_key")), "left")
+    return joined.select(*df.columns, (F.col("_within") + F.coalesce("_carried", F.lit(0))).alias(name))

@@ -46,6 +46,12 @@ def run_stream_user_spend(spark: SparkSession, source) -> DataFrame:
     return read_keyed(spark, f"{run}/target").select("user_id", "order_count", "spend", "last_order_date")
 
 
+def run_stream_order_status(spark: SparkSession, source) -> DataFrame:
+    run = new_run_dir(spark, "stream_order_status")
+    _run(jobs.start_order_status(table_stream(spark, source, "order_status_log"), f"{run}/target", f"{run}/checkpoint"))
+    return read_keyed(spark, f"{run}/target").select("order_id", "status", "changed_at", "change_id")
+
+
 def run_stream_replicate_orders(spark: SparkSession, source) -> DataFrame:
     run = new_run_dir(spark, "stream_replicate_orders")
     _run(jobs.start_replicate(table_stream(spark, source, "shop_orders"), f"{run}/target", f"{run}/checkpoint"))
@@ -95,3 +101,8 @@ STREAM_LINES_WITH_ORDERS_SQL = """
 SELECT l.order_detail_id, l.order_id, o.user_id, o.order_date, o.status, l.product_id, l.quantity, l.total_price
 FROM (SELECT DISTINCT * FROM order_details) l JOIN shop_orders o ON l.order_id = o.order_id
 """
+
+STREAM_ORDER_STATUS_SQL = """
+SELECT order_id, status, changed_at, change_id FROM (SELECT DISTINCT * FROM order_status_log)
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, change_id DESC) = 1
+"""

@@ -74,6 +74,16 @@ ORDER_DETAILS = T.StructType(
     ]
 )
 
+# Changes of an order's status after payment, as they were booked.
+ORDER_STATUS_LOG = T.StructType(
+    [
+        T.StructField("change_id", T.LongType(), False),
+        T.StructField("order_id", T.LongType(), False),
+        T.StructField("status", T.StringType(), False),
+        T.StructField("changed_at", T.TimestampNTZType(), False),
+    ]
+)
+
 # The five source tables in load order (parents before children).
 SOURCE_TABLES = ("shop_users", "categories", "products", "shop_orders", "order_details")
 
@@ -85,6 +95,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "order_details": ORDER_DETAILS,
     # The target store's copy of the orders has the same shape.
     "replica_orders": ORDERS,
+    "order_status_log": ORDER_STATUS_LOG,
 }
 
 PRIMARY_KEYS: dict[str, str] = {

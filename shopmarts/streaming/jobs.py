@@ -100,6 +100,14 @@ def start_user_spend(orders: DataFrame, target: str, checkpoint: str, available_
     return _start(writer, checkpoint, available_now, interval)
 
 
+def start_order_status(changes: DataFrame, target: str, checkpoint: str, available_now=True, interval="1 minute"):
+    """Keep each order's latest status in the keyed ``target``, whatever order its changes arrive in."""
+    writer = changes.select("order_id", "status", "changed_at", "change_id").writeStream.foreachBatch(
+        lambda df, _: upsert_by_key(df, target, ["order_id"], newest=["changed_at", "change_id"])
+    )
+    return _start(writer, checkpoint, available_now, interval)
+
+
 def start_replicate(rows: DataFrame, target: str, checkpoint: str, available_now=True, interval="1 minute"):
     """Copy every row to the parquet ``target`` exactly once.
 

@@ -29,7 +29,12 @@ def _existing(spark, path: str) -> DataFrame | None:
         return None
 
 
-def upsert_by_key(batch: DataFrame, path: str, key: list[str], buckets: int = 64) -> None:
+def _latest(rows: DataFrame, key: list[str], newest: list[str]) -> DataFrame:
+    values = [*newest, *[c for c in rows.columns if c not in (*newest, *key)]]
+    return rows.groupBy(*key).agg(F.max(F.struct(*values)).alias("_row")).select(*key, "_row.*").select(*rows.columns)
+
+
+def upsert_by_key(batch: DataFrame, path: str, key: list[str], buckets: int = 64, newest: list[str] | None = None) -> None:
     """Upsert the rows of ``batch`` into a keyed parquet table in place.
 
     The table is partitioned into ``buckets`` hash buckets of the key.  Only
@@ -37,10 +42,16 @@ def upsert_by_key(batch: DataFrame, path: str, key: list[str], buckets: int = 64
     and rewritten, with dynamic partition overwrite; the merged buckets are
     checkpointed first so the write never reads the files it replaces.
     Batch rows carry full new values, so replaying a batch is harmless.
+
+    With ``newest``, rows of one key compete instead, in the batch and with
+    the table: the one with the greatest values in those columns stays, so
+    late and repeated rows never replace a later one.
     """
     spark = batch.sparkSession
     # The batch feeds two actions below; materializing it once keeps the
     # stateful operators behind it from running twice.
+    if newest:
+        batch = _latest(batch, key, newest)
     updates = cut_lineage(batch.withColumn(BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")))
     # At most ``buckets`` small integers reach the driver.
     touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
@@ -52,8 +63,11 @@ def upsert_by_key(batch: DataFrame, path: str, key: list[str], buckets: int = 64
     if current is None:
         merged = updates
     else:
-        kept = current.filter(F.col(BUCKET).isin(touched)).join(updates.select(*key), key, "left_anti")
-        merged = cut_lineage(kept.unionByName(updates))
+        stored = current.filter(F.col(BUCKET).isin(touched))
+        if newest:
+            merged = cut_lineage(_latest(stored.unionByName(updates), [*key, BUCKET], newest))
+        else:
+            merged = cut_lineage(stored.join(updates.select(*key), key, "left_anti").unionByName(updates))
         written.append(merged)
     (
         merged.write.mode("overwrite")
