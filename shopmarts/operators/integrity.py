@@ -65,8 +65,8 @@ def _rule_checks(df: DataFrame, schema: T.StructType) -> list[tuple[str, str, Co
         if limit is not None:
             checks.append((f.name, "max_length", c.isNotNull() & (F.length(c) > limit)))
         if isinstance(f.dataType, T.DecimalType):
-            wide = c.cast(T.DecimalType(38, 2))
-            checks.append((f.name, "decimal_range", c.isNotNull() & (F.abs(wide) >= F.lit(MONEY_LIMIT))))
+            wide = c.try_cast(T.DecimalType(38, 2))  # null for numbers that are wider still
+            checks.append((f.name, "decimal_range", c.isNotNull() & F.coalesce(F.abs(wide) >= F.lit(MONEY_LIMIT), F.lit(True))))
     return checks
 
 

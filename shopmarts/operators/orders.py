@@ -57,5 +57,9 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         c = F.col(f.name)
         if isinstance(f.dataType, T.DecimalType):
             c = F.round(checked_cast(c, T.DecimalType(38, max(f.dataType.scale, 10)), f.name), f.dataType.scale)
+        elif isinstance(f.dataType, T.IntegralType) and isinstance(df.schema[f.name].dataType, T.FractionalType):
+            c = F.when(c.isNull() | (c == F.floor(c)), c).otherwise(
+                F.raise_error(F.concat(F.lit(f"{f.name} is no whole number: "), c.cast("string")))
+            )
         out.append(checked_cast(c, f.dataType, f.name).alias(f.name))
     return df.select(*out)

@@ -175,11 +175,8 @@ def run_refresh_marts(spark: SparkSession, source, target=None, as_of=DEFAULT_AS
 
 def mart_revenue_consistency(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """Revenue of each mart against the revenue of the (deduplicated) lines."""
-    from shopmarts.operators.lines import dedupe_lines
-
-    orders, lines = tables["shop_orders"], tables["order_details"]
-    totals = marts.order_status_totals(orders)
-    product_totals = marts.product_line_totals(lines)
+    totals = cut_lineage(marts.order_status_totals(tables["shop_orders"]))
+    product_totals = cut_lineage(marts.product_line_totals(tables["order_details"]))
     user_rev = marts.user_stats_from_totals(totals, tables["shop_users"]).agg(F.sum("total").alias("revenue"))
     product_rev = marts.product_stats_from_totals(product_totals, tables["products"]).agg(
         F.sum("sum_price_sold").alias("revenue")
@@ -188,9 +185,7 @@ def mart_revenue_consistency(spark: SparkSession, tables: dict[str, DataFrame])
         F.sum("sum_price_sold").alias("revenue")
     )
     order_rev = marts.order_stats_from_totals(totals).agg(F.sum("total_sum").alias("revenue"))
-    line_rev = dedupe_lines(lines.select("order_detail_id", "total_price")).agg(
-        F.sum("total_price").alias("line_revenue")
-    )
+    line_rev = product_totals.agg(F.sum("sum_price_sold").alias("line_revenue"))
     money = "decimal(38,2)"
     zero = F.lit(0).cast(money)
     # Five one-row aggregates stacked into one five-row frame; the line

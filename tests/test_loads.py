@@ -196,3 +196,22 @@ def test_apostrophes_and_null_names_round_trip(spark, tmp_path):
     assert sorted(back.collect()) == sorted(users.collect())
     assert back.filter("last_name = \"O'Neil\"").count() == 1
     assert back.filter("first_name is null").count() == 1
+
+
+def test_price_order_lines_writes_clean_lines(spark, sf01, tmp_path):
+    read = lambda t: spark.read.parquet(f"{sf01}/{t}.parquet")
+    priced = read("products").filter("price is not null")
+    lines = read("order_details").join(priced.select("product_id"), "product_id", "left_semi").select(read("order_details").columns)
+    priced.write.parquet(f"{tmp_path}/in/products.parquet")
+    lines.write.parquet(f"{tmp_path}/in/order_details.parquet")
+    out = loads.run_price_order_lines(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    both = out.join(priced, "product_id")
+    assert out.count() == both.filter("price_per_unit = price and total_price = price * quantity").count() > 0
+
+
+def test_conform_refuses_to_cut_fractions(spark):
+    row = (1, "x", "", 1, D("10.00"), 3.7, None)
+    schema = "product_id bigint, name string, description string, category_id bigint, price decimal(10,2), stock_quantity double, creation_date timestamp"
+    with pytest.raises(Exception, match="no whole number"):
+        conform(spark.createDataFrame([row], schema), PRODUCTS).collect()
+    assert conform(spark.createDataFrame([(*row[:5], 3.0, None)], schema), PRODUCTS).first().stock_quantity == 3
