@@ -21,71 +21,79 @@ from shopmarts.sources.workspace import cut_lineage
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def _windows(text: Column, least_words: int, most_lines: int) -> Column:
-    """For each line that a full window starts at: line, lines (in the window),
-    content (a hash of the window), fingerprint and place (of the smallest line hash)."""
-    lines = F.split(text, "\n")
-    pairs = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(WORD)).alias("words")))
-
-    def window(pair: Column, i: Column, pairs: Column) -> Column:
-        none = F.struct(F.lit(0).alias("words"), F.array().cast("array<bigint>").alias("hashes"))
+def _windows(text: Column, least_words: int) -> Column:
+    """For each line that a full window starts at: line and last (of the window),
+    content (a hash of the window), fingerprint and place (of the smallest line hash).
+
+    Lines without a word are passed over, so a window never needs more than
+    ``least_words`` lines.
+    """
+    lines = F.transform(
+        F.split(text, "\n"),
+        lambda line, i: F.struct(i.alias("line"), F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(WORD)).alias("words")),
+    )
+    spoken = F.filter(lines, lambda p: p["words"] > 0)
+
+    def window(first: Column, i: Column, spoken: Column) -> Column:
+        none = F.struct(F.lit(0).alias("words"), F.lit(0).alias("last"), F.array().cast("array<bigint>").alias("hashes"))
         grown = F.aggregate(
-            F.slice(pairs, i + 1, most_lines),
+            F.slice(spoken, i + 1, least_words),
             none,
             lambda w, p: F.when(w["words"] >= least_words, w).otherwise(
-                F.struct((w["words"] + p["words"]).alias("words"), F.concat(w["hashes"], F.array(p["hash"])).alias("hashes"))
+                F.struct((w["words"] + p["words"]).alias("words"), p["line"].alias("last"), F.concat(w["hashes"], F.array(p["hash"])).alias("hashes"))
             ),
         )
-        return F.struct(i.alias("line"), grown.alias("window"))
+        return F.struct(i.alias("i"), first["line"].alias("line"), grown.alias("window"))
 
     # One more transform binds the line hashes, so that they are computed once.
-    all_windows = F.flatten(F.transform(F.array(pairs), lambda p: F.transform(p, lambda pair, i: window(pair, i, p))))
-    full = F.filter(all_windows, lambda w: (w["window"]["words"] >= least_words))
+    all_windows = F.flatten(F.transform(F.array(spoken), lambda s: F.transform(s, lambda first, i: window(first, i, s))))
+    full = F.filter(all_windows, lambda w: w["window"]["words"] >= least_words)
     return F.transform(
         full,
         lambda w: F.struct(
             w["line"].alias("line"),
-            F.size(w["window"]["hashes"]).alias("lines"),
+            w["window"]["last"].alias("last"),
             F.xxhash64(w["window"]["hashes"]).alias("content"),
             F.array_min(w["window"]["hashes"]).alias("fingerprint"),
-            (w["line"] + F.array_position(w["window"]["hashes"], F.array_min(w["window"]["hashes"])).cast("int") - 1).alias("place"),
+            (w["i"] + F.array_position(w["window"]["hashes"], F.array_min(w["window"]["hashes"])).cast("int")).alias("place"),
         ),
     )
 
 
-def repeated_lines(docs: DataFrame, least_words: int = 30, most_lines: int = 30) -> DataFrame:
+def repeated_lines(docs: DataFrame, least_words: int = 30) -> DataFrame:
     """(doc_id, lines): numbers of the lines, from 0, that repeat an earlier run.
 
-    A run counts when it has ``least_words`` words or more within
-    ``most_lines`` lines.  Earlier means a smaller doc_id (null first), or
-    further up in the same document.  Documents without such lines, null and
-    empty texts among them, have no row; rows with the same doc_id count as
-    one document.  A passage that very many documents share is one row per
-    document here and is reduced to its first place before any join.
+    A run counts when it has ``least_words`` words or more, over however many
+    lines; blank lines in between do not matter and go with it.  Earlier
+    means a smaller doc_id (null first), or further up in the same document.
+    Documents without such lines, null and empty texts among them, have no
+    row; rows with the same doc_id count as one document.  A passage that
+    very many documents share is one row per document here and is reduced to
+    its first place before any join.
     """
-    windows = docs.filter(F.length("text") > 0).select("doc_id", F.explode(_windows(F.col("text"), least_words, most_lines)).alias("w"))
+    windows = docs.filter(F.length("text") > 0).select("doc_id", F.explode(_windows(F.col("text"), least_words)).alias("w"))
     windows = cut_lineage(windows.select("doc_id", "w.*"))
     place = F.struct("doc_id", "place")
     repeated = windows.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a != b or a.doc_id is null")
-    matched = cut_lineage(windows.join(repeated.select("fingerprint"), "fingerprint").select("doc_id", "line", "lines", "content"))
+    matched = cut_lineage(windows.join(repeated.select("fingerprint"), "fingerprint").select("doc_id", "line", "last", "content"))
     here = F.struct("doc_id", "line")
     firsts = matched.groupBy("content").agg(F.min(here).alias("first"), F.max(here).alias("last")).filter("first != last")
     later = matched.join(firsts.select("content", "first"), "content").filter(here > F.col("first"))
     return (
-        later.select("doc_id", F.explode(F.expr("sequence(line, line + lines - 1)")).alias("line"))
+        later.select("doc_id", F.explode(F.expr("sequence(line, last)")).alias("line"))
         .groupBy("doc_id")
         .agg(F.array_sort(F.collect_set("line")).alias("lines"))
     )
 
 
-def drop_repeated_lines(docs: DataFrame, least_words: int = 30, most_lines: int = 30) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_words: int = 30) -> DataFrame:
     """``docs`` with its text shortened by the repeated lines, and two more
     columns in a struct ``dedup``: n_lines and the numbers of the removed lines.
 
     All other columns stay.  A document that only repeats others keeps an
     empty text; a null text stays null.
     """
-    repeated = repeated_lines(docs.select("doc_id", "text"), least_words, most_lines).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
+    repeated = repeated_lines(docs.select("doc_id", "text"), least_words).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
     row = docs.select(F.struct("*").alias("_row")).join(repeated, F.col("_row.doc_id").eqNullSafe(F.col("_id")), "left")
     lines = F.split("_row.text", "\n")
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_lines", i)), "\n")
