@@ -55,14 +55,14 @@ def compress(ids: np.ndarray, base: int, rounds: int = 3, least: int = 8, rules_
         if len(symbols) < 2:
             break
         key = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        bins = ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int32)
+        bins = ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).view(np.int64)
         pairs, place = _frequent_pairs(key, bins, least, rules_a_round)
         if not len(pairs):
             break
         at = np.flatnonzero(place >= 0)
         # Of neighbouring positions take every other one.
-        run = np.flatnonzero(np.r_[True, np.diff(at) != 1])
-        at = at[(np.arange(len(at)) - run.repeat(np.diff(np.r_[run, len(at)]))) % 2 == 0]
+        begins = np.r_[True, at[1:] - at[:-1] != 1]
+        at = at[(at - np.maximum.accumulate(at * begins)) & 1 == 0]
         symbols[at] = base + len(lengths) + place[at]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
@@ -95,6 +95,20 @@ def expand(symbols: np.ndarray, base: int, rules: np.ndarray) -> np.ndarray:
         symbols = wider
 
 
+def expand_all(grammar: Grammar) -> np.ndarray:
+    """All ids of a grammar.  Every rule is expanded once, and its ids are copied to where it is used."""
+    symbols, base = grammar.symbols, grammar.base
+    of_rules = expand(np.arange(base, base + len(grammar.rules), dtype=SYMBOL), base, grammar.rules)
+    compound = symbols >= base
+    rule = symbols[compound] - base
+    lengths, source = np.ones(len(symbols), np.int64), np.arange(len(symbols))
+    lengths[compound] = grammar.lengths[rule]
+    source[compound] = len(symbols) + (np.cumsum(grammar.lengths) - grammar.lengths)[rule]
+    ends = np.cumsum(lengths)
+    at = np.arange(lengths.sum()) + np.repeat(source - ends + lengths, lengths)
+    return np.concatenate([symbols, of_rules])[at]
+
+
 def decode_range(grammar: Grammar, start: int, stop: int) -> np.ndarray:
     """Ids ``start`` to ``stop`` (exclusive), expanding only the symbols that cover them."""
     ends = np.cumsum(symbol_lengths(grammar.symbols, grammar.base, grammar.lengths))

@@ -17,8 +17,9 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -26,12 +27,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopmarts.llm.grammar import SYMBOL, Grammar, compress, decode_range, expand
+from shopmarts.llm.grammar import SYMBOL, Grammar, compress, decode_range, expand_all
 
 #: A block ends with the document that brings it to so many ids.
 BLOCK_IDS = 1 << 20
 #: Words whose ids a worker remembers before it starts anew.
 REMEMBERED = 1_000_000
+#: Longer words are encoded anew each time, which bounds the memory.
+LONGEST_WORD = 64
 #: A space between two visible characters always starts a new token, so the
 #: text on either side of it can be encoded on its own.
 SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -49,11 +52,27 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class Words(dict):
+    """Ids of words, as little-endian 32-bit integers, found out when first asked for."""
+
+    def __init__(self, learn: Callable[[str], bytes | None]):
+        super().__init__()
+        self.learn = learn
+
+    def __missing__(self, word: str) -> bytes | None:
+        ids = self.learn(word)
+        if len(word) <= LONGEST_WORD:
+            self[word] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts with a byte-level BPE tokenizer, given as JSON.
 
-    Words repeat, so each is encoded once and its ids, as little-endian
-    32-bit integers, are remembered.
+    Words repeat, so each is encoded once and remembered: in ``spaced`` as it
+    stands after a space, in ``first`` as it begins a line or text.  Such a
+    tokenizer never joins letters with the punctuation or line break after
+    them, so what a word is made of is remembered as well.
     """
 
     letters = _byte_letters()
@@ -65,44 +84,42 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.model = self.tokenizer.model
-        self.known: dict[str, bytes | None] = {}
-        self.marks = dict(zip(".,!?", self._encode([*".,!?"])))  # after a word these are pieces of their own
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [_packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _letters_only(self, word: str) -> bytes:
-        """A space and a word of letters are one piece to the tokenizer, so its model can take it directly."""
-        piece = self.letters[32] + (word if word.isascii() else word.encode().decode("latin-1").translate(self.letters))
-        return _packed([token.id for token in self.model.tokenize(piece)])
-
-    def _learn(self, words: set[str]) -> None:
-        """Ids of words as they stand after a space; None where the space belongs to longer white space."""
-        others = []
-        for word in words:
-            if word.isalpha():
-                self.known[word] = self._letters_only(word)
-            elif word[-1:] in self.marks and word[:-1].isalpha():
-                core = self.known.get(word[:-1]) or self._letters_only(word[:-1])
-                self.known[word] = core + self.marks[word[-1]]
-            elif not word or word[0].isspace():
-                self.known[word] = None
-            else:
-                others.append(word)
-        self.known.update(zip(others, self._encode([" " + word for word in others])))
+        self.spaced, self.first = Words(self._after_space), Words(lambda word: self._learn(word, ""))
+        self.marks = Words(self._encode)
+        self.line_break = self._encode("\n")
+
+    def _encode(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    def _after_space(self, word: str) -> bytes | None:
+        """None where the space belongs to longer white space."""
+        return None if not word or word[0].isspace() else self._learn(word, " ")
+
+    def _learn(self, word: str, before: str) -> bytes:
+        if word.isalpha():  # one piece to the tokenizer, so its model can take it directly
+            text = before + word
+            return _packed([token.id for token in self.model.tokenize(text.encode().decode("latin-1").translate(self.letters))])
+        known = self.spaced if before else self.first
+        core = word.rstrip(punctuation)
+        if core.isalpha():
+            return known[core] + self.marks[word[len(core) :]]
+        start, *lines = word.split("\n")
+        if lines and all(line and not line[0].isspace() and not line[-1].isspace() for line in (start, *lines)):
+            return self.line_break.join([known[start], *map(self.first.__getitem__, lines)])
+        return self._encode(before + word)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        parts = [text.split(" ") for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn(set().union(*(p[1:] for p in parts)).difference(self.known))
-        first = self._encode([p[0] for p in parts])
         out = []
-        for text, start, (_, *words) in zip(texts, first, parts):
+        for text in texts:
+            for words in (self.spaced, self.first, self.marks):
+                if len(words) > REMEMBERED:
+                    words.clear()
+            start, *words = text.split(" ")
             try:
-                ids = start + b"".join(map(self.known.__getitem__, words))
+                ids = self.first[start] + b"".join(map(self.spaced.__getitem__, words))
             except TypeError:  # None: the text has longer white space
-                ids = b"".join(self._encode([piece if i == 0 else " " + piece for i, piece in enumerate(SAFE_SPACE.split(text))]))
+                first, *others = SAFE_SPACE.split(text)
+                ids = self.first[first] + b"".join(map(self.spaced.__getitem__, others))
             out.append(np.frombuffer(ids, SYMBOL))
         return out
 
@@ -203,7 +220,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for _, row in batch.iterrows():
                 g, counts = _grammar(row), np.array(row["n_tokens"], np.int64)
-                data, ends = memoryview(expand(g.symbols, g.base, g.rules).tobytes()), np.cumsum(counts)
+                data, ends = memoryview(expand_all(g).tobytes()), np.cumsum(counts)
                 crc = [zlib.crc32(data[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), counts.tolist())]
                 yield pd.DataFrame({"doc_id": list(row["doc_ids"]), "start": row["start"] + ends - counts, "n_tokens": counts, "ids_crc32": crc}, columns=schema.names)
 
