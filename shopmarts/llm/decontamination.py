@@ -14,7 +14,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from shopmarts.llm.texts import map_texts
 
 
 def normalized(text: str | None) -> str:
@@ -69,7 +70,7 @@ def best_match(pattern: str, text: str, masks: dict[str, int] | None = None) ->
 class Finder:
     """Searches texts for a set of items."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
+    def __init__(self, items: list[tuple[str | None, str]], error_rate: float):
         import ahocorasick
 
         self.error_rate, self.items, self.masks = error_rate, items, {}
@@ -117,12 +118,10 @@ def benchmark_hits(
     The benchmark is searched for in blocks of ``items_at_once`` items, which
     bounds what a task has to hold; each block takes one pass over the texts.
     """
-    usable = benchmark.filter(F.length(F.trim("text")) >= min_chars).select("item_id", "text")
+    usable = benchmark.filter(F.length(F.trim("text")) >= min_chars).select(F.col("item_id").cast("string"), "text").distinct()
     blocks = max(1, -(-usable.count() // items_at_once))
-    item_type, doc_type = benchmark.schema["item_id"].dataType, docs.schema["doc_id"].dataType
-    schema = T.StructType([T.StructField("doc_id", doc_type), T.StructField("item_id", item_type), T.StructField("edits", T.IntegerType())])
 
-    def search(items: list[tuple[int, str]]) -> DataFrame:
+    def search(items: list[tuple[str, str]]) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,9 +132,9 @@ def benchmark_hits(
                     for doc_id, text in zip(batch["doc_id"], batch["text"])
                     for number, edits in finder.find(text).items()
                 ]
-                yield pd.DataFrame(rows, columns=schema.names)
+                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "edits"])
 
-        return docs.select("doc_id", "text").mapInPandas(run, schema)
+        return map_texts(docs, run, "item_id string, edits int")
 
     found = None
     for block in range(blocks):
@@ -143,7 +142,7 @@ def benchmark_hits(
         items = [(r["item_id"], text) for r in chosen if len(text := normalized(r["text"])) >= min_chars]
         hits = search(sorted(items, key=str))
         found = hits if found is None else found.unionByName(hits)
-    return found
+    return found.withColumn("item_id", F.col("item_id").cast(benchmark.schema["item_id"].dataType))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -16,9 +16,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopmarts.llm.sampling import labelled_sample
+from shopmarts.llm.texts import map_texts
 
 BUCKETS = 1 << 16
 HEAD, TAIL = 10, 3
@@ -160,14 +160,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, unknown: str = "un
     that part.  Texts that are null or have no letter, and all texts if the
     model has no language, are ``unknown`` with score 0.
     """
-    schema = T.StructType(
-        [
-            T.StructField("doc_id", docs.schema["doc_id"].dataType),
-            T.StructField("lang", T.StringType()),
-            T.StructField("score", T.DoubleType()),
-            T.StructField("shares", T.MapType(T.StringType(), T.DoubleType())),
-        ]
-    )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -175,7 +167,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, unknown: str = "un
             for _, rows in batch.groupby(part, sort=False):
                 yield _identify(rows, model, unknown)
 
-    return docs.select("doc_id", "text").mapInPandas(run, schema)
+    return map_texts(docs, run, "lang string, score double, shares map<string, double>")
 
 
 def _identify(rows: pd.DataFrame, model: LanguageModel, unknown: str) -> pd.DataFrame:

@@ -15,10 +15,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopmarts.llm.boosting import Scorer, train
 from shopmarts.llm.sampling import labelled_sample
+from shopmarts.llm.texts import map_texts
 
 SYMBOLS = np.frombuffer(b"#*$%&|<>", np.uint8)
 SPACES = np.frombuffer(b" \t\n\v\f\r", np.uint8)
@@ -104,11 +104,6 @@ def judge_quality(docs: DataFrame, model: Scorer, least_words: int = 50, most_re
     than ``most_repeated`` of them in repeated windows; null and empty texts
     are among them.  ``kept`` documents pass that and score one half or more.
     """
-    schema = T.StructType(
-        [T.StructField("doc_id", docs.schema["doc_id"].dataType)]
-        + [T.StructField(name, T.LongType()) for name in COUNTS]
-        + [T.StructField("quality", T.DoubleType())]
-    )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -118,6 +113,6 @@ def judge_quality(docs: DataFrame, model: Scorer, least_words: int = 50, most_re
                 out.insert(0, "doc_id", batch["doc_id"].to_numpy())
                 yield out.assign(quality=model.probability(np.array([f[1] for f in found])))
 
-    judged = docs.select("doc_id", "text").mapInPandas(run, schema)
+    judged = map_texts(docs, run, ", ".join([*(f"{name} bigint" for name in COUNTS), "quality double"]))
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("quality") >= 0.5))

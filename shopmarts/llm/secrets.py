@@ -17,7 +17,8 @@ from math import log2
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+
+from shopmarts.llm.texts import map_texts
 
 ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.A | re.I)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -85,12 +86,6 @@ def find_secrets(text: str | None, allowed: re.Pattern, window: int = 20) -> lis
 def scan_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, window: int = 20) -> DataFrame:
     """(doc_id, spans) per row of ``docs``: an array of (kind, start, end), in
     code points, end exclusive.  A null or empty text has no spans."""
-    schema = T.StructType(
-        [
-            T.StructField("doc_id", docs.schema["doc_id"].dataType),
-            T.StructField("spans", T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))),
-        ]
-    )
     harmless = "|".join(f"(?:{a})" for a in allowed) or r"(?!)"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -99,7 +94,7 @@ def scan_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, window: in
             spans = [[{"kind": k, "start": a, "end": b} for a, b, k in find_secrets(t, pattern, window)] for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": spans})
 
-    return docs.select("doc_id", "text").mapInPandas(run, schema)
+    return map_texts(docs, run, "spans array<struct<kind:string,start:bigint,end:bigint>>")
 
 
 def digest(spans: str) -> str:

@@ -24,9 +24,9 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopmarts.llm.components import connected_components
+from shopmarts.llm.texts import map_texts
 from shopmarts.sources.workspace import cut_lineage
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -62,8 +62,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
             codes = np.array([fingerprint(t, shingle_words) for t in batch["text"]], dtype=np.uint64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": codes.view(np.int64)})
 
-    schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("fingerprint", T.LongType())])
-    return docs.select("doc_id", "text").mapInPandas(run, schema)
+    return map_texts(docs, run, "fingerprint bigint")
 
 
 def _signed(value: int) -> int:

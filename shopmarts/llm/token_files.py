@@ -153,7 +153,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         [
             T.StructField("part", T.IntegerType()),
             T.StructField("start_in_part", T.LongType()),
-            T.StructField("doc_ids", T.ArrayType(id_type)),
+            T.StructField("doc_ids", T.ArrayType(T.StringType())),
             T.StructField("n_tokens", T.ArrayType(T.LongType())),
             T.StructField("base", T.LongType()),
             *[T.StructField(name, T.BinaryType()) for name in ("rules", "lengths", "symbols")],
@@ -176,7 +176,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
             for rows in _slices(batch):
                 part = int(rows["part"].iloc[0])
                 for doc_id, found in zip(rows["doc_id"].tolist(), encoder.encode(rows["text"].tolist())):
-                    doc_ids.append(None if pd.isna(doc_id) else doc_id)
+                    doc_ids.append(doc_id)
                     ids.append(np.append(found, np.array([end_id], SYMBOL)))
                     held += len(ids[-1])
                     if held >= BLOCK_IDS:
@@ -189,7 +189,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
 
     ranged = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartitionByRange("doc_id")
     ordered = ranged.sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id())
-    ordered.mapInPandas(run, schema).write.parquet(f"{path}/blocks")
+    # pandas would turn whole numbers next to nulls into floats, so ids pass through it as strings.
+    blocks = ordered.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(run, schema)
+    blocks.withColumn("doc_ids", F.col("doc_ids").cast(T.ArrayType(id_type))).write.parquet(f"{path}/blocks")
     blocks = docs.sparkSession.read.parquet(f"{path}/blocks")
     # One row per part, however many documents there are.
     sizes = blocks.groupBy("part").agg(F.sum(F.expr("aggregate(n_tokens, 0L, (a, b) -> a + b)")).alias("ids"))
@@ -211,10 +213,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     """Decode a token table: per document its start in the whole sequence, its
     number of ids, and the CRC-32 of its ids as little-endian 32-bit integers."""
     placed = _placed_blocks(spark, path)
-    schema = T.StructType(
-        [T.StructField("doc_id", placed.schema["doc_ids"].dataType.elementType)]
-        + [T.StructField(name, T.LongType()) for name in ("start", "n_tokens", "ids_crc32")]
-    )
+    id_type, names = placed.schema["doc_ids"].dataType.elementType, ["doc_id", "start", "n_tokens", "ids_crc32"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -222,23 +221,25 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
                 g, counts = _grammar(row), np.array(row["n_tokens"], np.int64)
                 data, ends = memoryview(expand_all(g).tobytes()), np.cumsum(counts)
                 crc = [zlib.crc32(data[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), counts.tolist())]
-                yield pd.DataFrame({"doc_id": list(row["doc_ids"]), "start": row["start"] + ends - counts, "n_tokens": counts, "ids_crc32": crc}, columns=schema.names)
+                yield pd.DataFrame({"doc_id": list(row["doc_ids"]), "start": row["start"] + ends - counts, "n_tokens": counts, "ids_crc32": crc}, columns=names)
 
-    return placed.mapInPandas(run, schema)
+    ids = placed.withColumn("doc_ids", F.col("doc_ids").cast("array<string>"))
+    found = ids.mapInPandas(run, "doc_id string, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return found.withColumn("doc_id", F.col("doc_id").cast(id_type))
 
 
 def read_documents(spark: SparkSession, path: str, doc_ids: list) -> DataFrame:
     """(doc_id, ids) of the given documents; only their ranges are decoded."""
-    placed = _placed_blocks(spark, path).filter(F.arrays_overlap("doc_ids", F.array(*[F.lit(d) for d in doc_ids])))
-    element = placed.schema["doc_ids"].dataType.elementType
-    wanted = set(doc_ids)
+    placed = _placed_blocks(spark, path)
+    id_type = placed.schema["doc_ids"].dataType.elementType
+    placed = placed.withColumn("wanted", F.transform("doc_ids", lambda d: F.coalesce(d.isin(doc_ids), F.lit(False)))).filter(F.array_contains("wanted", True))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, row in batch.iterrows():
                 g, ends = _grammar(row), np.cumsum(row["n_tokens"])
-                hits = [(d, int(e - n), int(e)) for d, e, n in zip(row["doc_ids"], ends, row["n_tokens"]) if d in wanted]
+                hits = [(d, int(e - n), int(e)) for d, e, n, w in zip(row["doc_ids"], ends, row["n_tokens"], row["wanted"]) if w]
                 yield pd.DataFrame({"doc_id": [h[0] for h in hits], "ids": [decode_range(g, *h[1:]).tolist() for h in hits]})
 
-    schema = T.StructType([T.StructField("doc_id", element), T.StructField("ids", T.ArrayType(T.LongType()))])
-    return placed.mapInPandas(run, schema)
+    found = placed.withColumn("doc_ids", F.col("doc_ids").cast("array<string>")).mapInPandas(run, "doc_id string, ids array<bigint>")
+    return found.withColumn("doc_id", F.col("doc_id").cast(id_type))

@@ -27,9 +27,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopmarts.llm.sampling import labelled_sample
+from shopmarts.llm.texts import map_texts
 from shopmarts.llm.transducers import Transducer
 
 SYMBOLS = ("plain", "insult", "threat", "target", "negation", "report", "denied", "quoted")
@@ -190,15 +190,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) ->
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(doc_id, score) per row of ``docs``, score from 0 to 1; a null or empty
     text scores as one without any match."""
-    schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("score", T.DoubleType())])
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader, weights = Reader(model.terms), np.array(model.weights)
         for batch in batches:
             found = np.array([reader.matches(t) for t in batch["text"]]).reshape(-1, len(OUTCOMES))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": 1 / (1 + np.exp(-(weights[0] + found @ weights[1:])))})
 
-    return docs.select("doc_id", "text").mapInPandas(run, schema)
+    return map_texts(docs, run, "score double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
