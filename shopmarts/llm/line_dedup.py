@@ -1,12 +1,13 @@
 """Delete runs of lines that an earlier document, or an earlier place, already has.
 
-Winnowing finds them without comparing documents.  From every line on, a window
-takes the next lines until it has enough words, and the line with the smallest
-hash in the window is its fingerprint.  Two places that share a long enough run
-of lines share its windows and so its fingerprints.  Fingerprints that occur at
-one place only are dropped at once; around the others, the match is extended to
-both sides by comparing all windows that the fingerprint stands for.  A run is
-the union of its windows; its first place keeps it and later ones lose it.
+Winnowing finds them without comparing documents.  From every line, one window
+takes the next lines and one the lines before until it has enough words, and the
+line with the smallest hash in the window is its fingerprint.  Two places that
+share a long enough run of lines share its windows and so its fingerprints.
+Fingerprints that occur at one place only are dropped at once; around the others,
+the match is extended to both sides by comparing all windows that the fingerprint
+stands for.  Each line of a run lies in a window within the run, so the run is the
+union of its windows; its first place keeps it and later ones lose it.
 
 Everything here is a DataFrame expression; no Python runs on the executors.
 """
@@ -22,8 +23,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def _windows(text: Column, least_words: int) -> Column:
-    """For each line that a full window starts at: line and last (of the window),
-    content (a hash of the window), fingerprint and place (of the smallest line hash).
+    """The shortest full windows that start or end at each line: line and last (of
+    the window), content (a hash of the window), fingerprint and place (of the
+    smallest line hash).
 
     Lines without a word are passed over, so a window never needs more than
     ``least_words`` lines.
@@ -33,29 +35,40 @@ def _windows(text: Column, least_words: int) -> Column:
         lambda line, i: F.struct(i.alias("line"), F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(WORD)).alias("words")),
     )
     spoken = F.filter(lines, lambda p: p["words"] > 0)
+    none = F.struct(
+        F.lit(0).alias("words"),
+        F.lit(0).alias("end"),
+        F.array().cast("array<bigint>").alias("hashes"),
+        F.lit(None).cast("struct<hash:bigint,line:int>").alias("least"),
+    )
 
-    def window(first: Column, i: Column, spoken: Column) -> Column:
-        none = F.struct(F.lit(0).alias("words"), F.lit(0).alias("last"), F.array().cast("array<bigint>").alias("hashes"))
-        grown = F.aggregate(
-            F.slice(spoken, i + 1, least_words),
-            none,
-            lambda w, p: F.when(w["words"] >= least_words, w).otherwise(
-                F.struct((w["words"] + p["words"]).alias("words"), p["line"].alias("last"), F.concat(w["hashes"], F.array(p["hash"])).alias("hashes"))
-            ),
-        )
-        return F.struct(i.alias("i"), first["line"].alias("line"), grown.alias("window"))
-
-    # One more transform binds the line hashes, so that they are computed once.
-    all_windows = F.flatten(F.transform(F.array(spoken), lambda s: F.transform(s, lambda first, i: window(first, i, s))))
-    full = F.filter(all_windows, lambda w: w["window"]["words"] >= least_words)
+    def window(first: Column, i: Column, spoken: Column, back: Column) -> Column:
+        def grow(w: Column, p: Column) -> Column:
+            one = F.array(p["hash"])
+            return F.struct(
+                (w["words"] + p["words"]).alias("words"),
+                p["line"].alias("end"),
+                F.when(back, F.concat(one, w["hashes"])).otherwise(F.concat(w["hashes"], one)).alias("hashes"),
+                F.least(w["least"], F.struct(p["hash"].alias("hash"), p["line"].alias("line"))).alias("least"),
+            )
+
+        grown = F.aggregate(F.slice(spoken, i + 1, least_words), none, lambda w, p: F.when(w["words"] >= least_words, w).otherwise(grow(w, p)))
+        # A backward window that needs its last line to be full is a forward window too.
+        spare = F.when(back, first["words"]).otherwise(0)
+        return F.struct(first["line"].alias("line"), spare.alias("spare"), grown.alias("window"))
+
+    # The outer transforms bind the line hashes, so that they are computed once.
+    both_ways = F.flatten(F.transform(F.array(spoken), lambda s: F.array(s, F.reverse(s))))
+    all_windows = F.flatten(F.transform(both_ways, lambda s, way: F.transform(s, lambda first, i: window(first, i, s, way == 1))))
+    full = F.filter(all_windows, lambda w: w["window"]["words"] - w["spare"] >= least_words)
     return F.transform(
         full,
         lambda w: F.struct(
-            w["line"].alias("line"),
-            w["window"]["last"].alias("last"),
+            F.least(w["line"], w["window"]["end"]).alias("line"),
+            F.greatest(w["line"], w["window"]["end"]).alias("last"),
             F.xxhash64(w["window"]["hashes"]).alias("content"),
-            F.array_min(w["window"]["hashes"]).alias("fingerprint"),
-            (w["i"] + F.array_position(w["window"]["hashes"], F.array_min(w["window"]["hashes"])).cast("int")).alias("place"),
+            w["window"]["least"]["hash"].alias("fingerprint"),
+            w["window"]["least"]["line"].alias("place"),
         ),
     )
 
