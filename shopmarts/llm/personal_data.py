@@ -3,7 +3,7 @@
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
 Removing those is not enough when other words identify the same person, so the
 corpus is asked how much a term tells about a protected value next to it: the
-share of the term's documents in which that value is near, and the pointwise
+share of the term's texts in which that value is near, and the pointwise
 mutual information of the two.  Terms above the disclosure thresholds are
 sanitised as well: generalised to the kind of value they reveal, or removed when
 they reveal it almost always.
@@ -83,32 +83,35 @@ def revealing_terms(
     A term counts as near a value within ``near`` characters.  Pairs seen in
     fewer than ``least_places`` different surroundings are coincidence, and
     copies of one passage are one surrounding.  A term is revealing when at
-    least ``share`` of all documents that use it have the value near it and
+    least ``share`` of all texts that use it have the value near it and
     when it makes the value 2**``bits`` times likelier than it is anywhere.
+    Documents with the same text count as one text throughout.
     """
     around = found.filter(F.size("surroundings") > 0).select("text_key", F.explode("surroundings").alias("s"))
     pairs = around.select("text_key", F.col("s.kind"), F.xxhash64("s.value").alias("value"), F.xxhash64("s.near").alias("place"), F.explode(_terms(F.col("s.near"))).alias("term"))
     pairs = cut_lineage(pairs)
-    together = (
-        pairs.drop("text_key").distinct().groupBy("term", "value", "kind").agg(F.count(F.lit(1)).alias("places")).filter(F.col("places") >= least_places)
-    )
+    pair = ["term", "value", "kind"]
+    often = pairs.drop("text_key").distinct().groupBy(pair).agg(F.count(F.lit(1)).alias("places")).filter(F.col("places") >= least_places)
+    texts_near = pairs.drop("place").distinct().groupBy(pair).agg(F.count(F.lit(1)).alias("texts"))
+    together = often.drop("places").join(texts_near, pair)
     # A term has at least as many uses as it has near any protected value;
-    # that rules out common words before uses are counted in all documents.
+    # that rules out common words before uses are counted in all texts.
     uses_near = pairs.select("term", "text_key").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("uses_near"))
-    together = cut_lineage(together.join(uses_near, "term").filter(F.col("places") >= share * F.col("uses_near")).drop("uses_near"))
+    together = cut_lineage(together.join(uses_near, "term").filter(F.col("texts") >= share * F.col("uses_near")).drop("uses_near"))
     empty = together.select("term", "kind", F.lit(0.0).alias("share")).limit(0)
     if together.isEmpty():
         return empty
-    # How common terms and values are is counted over all documents.
+    # How common terms and values are is counted over all texts.
     wanted = together.select("term").distinct()
-    used = docs.select(F.explode(_terms(F.col("text"))).alias("term")).join(wanted, "term").groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
+    used = docs.select(F.xxhash64("text").alias("text_key"), F.explode(_terms(F.col("text"))).alias("term"))
+    used = used.join(wanted, "term").groupBy("term").agg(F.count_distinct("text_key").alias("uses"))
     values = (
-        found.select(F.explode(F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["value"])))).alias("value"))
+        found.select("text_key", F.explode(F.transform("spans", lambda s: F.xxhash64(F.lower(s["value"])))).alias("value"))
         .groupBy("value")
-        .agg(F.count(F.lit(1)).alias("mentions"))
+        .agg(F.count_distinct("text_key").alias("mentions"))
     )
-    total = found.count()
-    part = F.col("places") / F.col("uses")
+    total = found.select("text_key").distinct().count()
+    part = F.col("texts") / F.col("uses")
     information = F.log2(part * total / F.col("mentions"))
     told = together.join(used, "term").join(values, "value").filter((part >= share) & (information >= bits))
     return cut_lineage(told.groupBy("term").agg(F.max_by("kind", part).alias("kind"), F.max(part).alias("share")))
