@@ -9,6 +9,9 @@ the match is extended to both sides by comparing all windows that the fingerprin
 stands for.  Each line of a run lies in a window within the run, so the run is the
 union of its windows; its first place keeps it and later ones lose it.
 
+Shorter runs, down to a single line, are boilerplate when many different texts
+have them, and are then kept at their first place only as well.
+
 Everything here is a DataFrame expression; no Python runs on the executors.
 """
 
@@ -73,18 +76,34 @@ def _windows(text: Column, least_words: int) -> Column:
     )
 
 
-def repeated_lines(docs: DataFrame, least_words: int = 30) -> DataFrame:
+def _boilerplate(docs: DataFrame, least_words: int, least_texts: int) -> DataFrame:
+    """(doc_id, line, last): the later places of runs that stand in ``least_texts`` different texts."""
+    runs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode(_windows(F.col("text"), least_words)).alias("w"))
+    runs = runs.select("doc_id", "text_key", "w.line", "w.last", "w.content")
+    # A run has at least as many places as texts; that rules out most runs before texts are told apart.
+    often = cut_lineage(runs.groupBy("content").agg(F.count(F.lit(1)).alias("places")).filter(F.col("places") >= least_texts).select("content"))
+    places = cut_lineage(runs.join(often, "content"))
+    here = F.struct("doc_id", "line")
+    by_text = places.groupBy("content", "text_key").agg(F.min(here).alias("first"))
+    firsts = by_text.groupBy("content").agg(F.count(F.lit(1)).alias("texts"), F.min("first").alias("first")).filter(F.col("texts") >= least_texts)
+    return places.join(cut_lineage(firsts), "content").filter(here > F.col("first")).select("doc_id", "line", "last")
+
+
+def repeated_lines(docs: DataFrame, least_words: int = 30, common_words: int = 5, common_texts: int = 20) -> DataFrame:
     """(doc_id, lines): numbers of the lines, from 0, that repeat an earlier run.
 
     A run counts when it has ``least_words`` words or more, over however many
-    lines; blank lines in between do not matter and go with it.  Earlier
+    lines; blank lines in between do not matter and go with it.  From
+    ``common_words`` words on it also counts when ``common_texts`` different
+    texts or more have it; copies of a document are one text.  Earlier
     means a smaller doc_id (null first), or further up in the same document.
     Documents without such lines, null and empty texts among them, have no
     row; rows with the same doc_id count as one document.  A passage that
     very many documents share is one row per document here and is reduced to
     its first place before any join.
     """
-    windows = docs.filter(F.length("text") > 0).select("doc_id", F.explode(_windows(F.col("text"), least_words)).alias("w"))
+    docs = docs.filter(F.length("text") > 0)
+    windows = docs.select("doc_id", F.explode(_windows(F.col("text"), least_words)).alias("w"))
     windows = cut_lineage(windows.select("doc_id", "w.*"))
     place = F.struct("doc_id", "place")
     repeated = windows.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a != b or a.doc_id is null")
@@ -92,6 +111,7 @@ def repeated_lines(docs: DataFrame, least_words: int = 30) -> DataFrame:
     here = F.struct("doc_id", "line")
     firsts = matched.groupBy("content").agg(F.min(here).alias("first"), F.max(here).alias("last")).filter("first != last")
     later = matched.join(firsts.select("content", "first"), "content").filter(here > F.col("first"))
+    later = later.select("doc_id", "line", "last").unionByName(_boilerplate(docs, common_words, common_texts))
     return (
         later.select("doc_id", F.explode(F.expr("sequence(line, last)")).alias("line"))
         .groupBy("doc_id")
@@ -99,14 +119,15 @@ def repeated_lines(docs: DataFrame, least_words: int = 30) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, least_words: int = 30) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_words: int = 30, common_words: int = 5, common_texts: int = 20) -> DataFrame:
     """``docs`` with its text shortened by the repeated lines, and two more
     columns in a struct ``dedup``: n_lines and the numbers of the removed lines.
 
     All other columns stay.  A document that only repeats others keeps an
     empty text; a null text stays null.
     """
-    repeated = repeated_lines(docs.select("doc_id", "text"), least_words).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
+    repeated = repeated_lines(docs.select("doc_id", "text"), least_words, common_words, common_texts)
+    repeated = repeated.select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
     row = docs.select(F.struct("*").alias("_row")).join(repeated, F.col("_row.doc_id").eqNullSafe(F.col("_id")), "left")
     lines = F.split("_row.text", "\n")
     kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_lines", i)), "\n")
