@@ -5,7 +5,9 @@ hexadecimal strings.  On top of them, every other long string of key-like
 characters is examined with a sliding window: the Shannon entropy of the
 window is kept current from character counts, and a string counts as a secret
 when some window is as random as a key drawn from the string's character
-class.  Strings that match an allow list are known to be harmless.
+class.  The parts of a string between separators are examined too, so that a
+plain prefix does not hide a key.  Strings that match an allow list are known to
+be harmless.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ CLASSES = (
     (re.compile(r"(?=.*[0-9])[a-z0-9]+\Z|(?=.*[0-9])[A-Z0-9]+\Z"), 3.7),
     (re.compile(r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"), 3.9),
 )
+SEPARATORS = re.compile(r"[-+/_=]+")
 #: Harmless strings that look random: UUIDs, dotted or dashed words and dates, placeholder keys.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\Z",
@@ -68,6 +71,14 @@ def is_random(text: str, window: int = 20) -> bool:
     return False
 
 
+def holds_key(text: str, window: int = 20) -> bool:
+    """Whether ``text`` is random as a whole, in a part between separators, or in
+    all parts that mix letters and digits taken together, as in keys written in groups."""
+    parts = SEPARATORS.split(text)
+    mixed = "".join(p for p in parts if not p.isalpha() and not p.isdigit())
+    return any(is_random(t, window) for t in {text, mixed, *parts})
+
+
 def find_secrets(text: str | None, allowed: re.Pattern, window: int = 20) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, by start and then in the order of ``KINDS``."""
     if not text:
@@ -78,7 +89,7 @@ def find_secrets(text: str | None, allowed: re.Pattern, window: int = 20) -> lis
     patterned = list(found)
     for m in CANDIDATE.finditer(text):
         inside = any(start < m.end() and m.start() < end for start, end, _ in patterned)
-        if not inside and not allowed.match(m[0]) and is_random(m[0], window):
+        if not inside and not allowed.match(m[0]) and holds_key(m[0], window):
             found.append((m.start(), m.end(), "entropy"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
