@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmarts.llm import decontamination, language, line_dedup, mixing, personal_data, quality, secrets, simhash, token_files, toxicity
+from shopmarts.llm import decontamination, language, line_dedup, mixing, neighbours, personal_data, quality, secrets, simhash, token_files, toxicity
 from shopmarts.llm.sampling import fold
 from shopmarts.sources.workspace import new_run_dir
 
@@ -103,3 +103,10 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_languages(docs.filter(fold(3) != 1))
     found = language.identify_languages(docs, model)
     return found.select("doc_id", _held_out(3, 1).alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def quality_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document is, by its nearest labelled neighbours; a fifth of the labels is held out for testing."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    scored = neighbours.score_quality(docs, neighbours.fit_neighbours(docs, labels.filter(fold(5) != 0)))
+    return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
