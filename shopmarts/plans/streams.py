@@ -52,6 +52,13 @@ def run_stream_order_status(spark: SparkSession, source) -> DataFrame:
     return read_keyed(spark, f"{run}/target").select("order_id", "status", "changed_at", "change_id")
 
 
+def run_overdue_order_alerts(spark: SparkSession, source, max_days: int = 4) -> DataFrame:
+    """Alerts for orders that stay in delivery for more than ``max_days``, from the stream of status changes."""
+    run = new_run_dir(spark, "overdue_order_alerts")
+    _run(jobs.start_overdue_alerts(table_stream(spark, source, "order_status_log"), f"{run}/target", f"{run}/checkpoint", max_days))
+    return spark.read.parquet(f"{run}/target")
+
+
 def run_stream_replicate_orders(spark: SparkSession, source) -> DataFrame:
     run = new_run_dir(spark, "stream_replicate_orders")
     _run(jobs.start_replicate(table_stream(spark, source, "shop_orders"), f"{run}/target", f"{run}/checkpoint"))
@@ -106,3 +113,11 @@ STREAM_ORDER_STATUS_SQL = """
 SELECT order_id, status, changed_at, change_id FROM (SELECT DISTINCT * FROM order_status_log)
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, change_id DESC) = 1
 """
+
+OVERDUE_ORDER_ALERTS_SQL = """
+WITH c AS (SELECT DISTINCT order_id, change_id, changed_at, lower(trim(status)) AS status FROM order_status_log),
+n AS (SELECT *, lead(changed_at) OVER (PARTITION BY order_id ORDER BY changed_at, change_id) AS next_at, (SELECT max(changed_at) FROM c) AS clock FROM c),
+o AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY changed_at, change_id) AS place
+      FROM n WHERE status = 'delivery' AND coalesce(next_at, clock) > changed_at + INTERVAL 96 HOURS)
+SELECT order_id, changed_at AS delivery_since, changed_at + INTERVAL 96 HOURS AS overdue_at, next_at AS resolved_at FROM o WHERE place = 1
+"""

@@ -12,7 +12,8 @@ The same transforms run over both; only these functions touch storage.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
+import re
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from functools import reduce
 from typing import Mapping
@@ -163,9 +164,51 @@ def _canonical(path: str) -> str:
     return qualified.toString().rstrip("/")
 
 
-def _database(store: Store) -> str:
-    """The database that a JDBC URL names, without its connection options."""
-    return store.location.split("?")[0].split(";")[0].rstrip("/").lower()
+#: Port and schema that a database uses where a URL names none.
+DEFAULT_PORTS = {"postgresql": "5432", "mysql": "3306", "mariadb": "3306", "sqlserver": "1433", "oracle": "1521"}
+DEFAULT_SCHEMAS = {"postgresql": "public", "sqlserver": "dbo"}
+LOCAL_NAMES = ("", "127.0.0.1", "::1", "[::1]")
+
+
+@dataclass(frozen=True)
+class DatabaseTable:
+    """Where a table lies, in one spelling however a store writes it."""
+
+    engine: str
+    hosts: frozenset[str]
+    database: str
+    schema: str
+    table: str
+
+    def same_as(self, other: DatabaseTable) -> bool:
+        """True if both may be one table.  A server can have several addresses, of which one in common is enough."""
+        mine, theirs = replace(self, hosts=frozenset()), replace(other, hosts=frozenset())
+        return mine == theirs and bool(self.hosts & other.hosts)
+
+
+def _plain(name: str) -> str:
+    """A name without its quotes.  Case is ignored: refusing a copy between
+    names that differ only in case is better than emptying a table."""
+    return name.strip().strip("\"`[]").lower()
+
+
+def database_table(store: Store, table: str) -> DatabaseTable:
+    """The table that a store's URL, options and schema lead to."""
+    address, *settings = re.split(r"[?;&]", store.location.strip())
+    options = {k.lower(): v for k, v in (*store.options.items(), *(s.split("=", 1) for s in settings if "=" in s))}
+    _, engine, rest = (*address.split(":", 2), "", "")[:3]
+    engine = "mysql" if engine.lower() == "mariadb" else engine.lower()
+    servers, _, database = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest)
+    hosts = set()
+    for server in servers.lower().split(","):
+        host, port = re.fullmatch(r"(\[.*\]|[^:]*):?(\d*)", server.rpartition("@")[2]).groups() if "(" not in server else (server, "")
+        hosts.add(f"{'localhost' if host in LOCAL_NAMES else host}:{port or DEFAULT_PORTS.get(engine, '')}")
+    database = _plain(unquote(database.strip("/")) or options.get("databasename") or options.get("database") or "")
+    *qualifiers, name = re.findall(r'"[^"]*"|`[^`]*`|\[[^]]*\]|[^."`\[]+', table) or [table]
+    schema = _plain(qualifiers[-1] if qualifiers else options.get("__schema") or options.get("currentschema", "").split(",")[0] or DEFAULT_SCHEMAS.get(engine, ""))
+    if engine == "mysql":  # a schema is a database there
+        database, schema = schema or database, ""
+    return DatabaseTable(engine, frozenset(hosts), database, schema, _plain(name))
 
 
 def same_table(a: Store, b: Store, table: str) -> bool:
@@ -174,7 +217,7 @@ def same_table(a: Store, b: Store, table: str) -> bool:
         return False
     if a.kind == "parquet":
         return _canonical(a.table_path(table)) == _canonical(b.table_path(table))
-    return _database(a) == _database(b) and qualified_name(a, table) == qualified_name(b, table)
+    return database_table(a, table).same_as(database_table(b, table))
 
 
 def read_table(

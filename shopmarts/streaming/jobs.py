@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopmarts.operators.deliveries import collect_changes, delivery_states, overdue_alerts
 from shopmarts.operators.marts import order_stats
 from shopmarts.schemas import SUM_MONEY
-from shopmarts.streaming.sinks import replace_all, upsert_by_key
+from shopmarts.sources.buckets import BUCKET
+from shopmarts.streaming.sinks import merge_by_key, read_keyed, replace_all, upsert_by_key
 
 
 def _start(writer, checkpoint: str, available_now: bool, interval: str, path: str | None = None) -> StreamingQuery:
@@ -108,6 +110,31 @@ def start_order_status(changes: DataFrame, target: str, checkpoint: str, availab
     return _start(writer, checkpoint, available_now, interval)
 
 
+def start_overdue_alerts(changes: DataFrame, target: str, checkpoint: str, max_days=4, available_now=True, interval="1 minute"):
+    """Keep an alert in ``target`` for every order that stays in delivery for more than ``max_days``.
+
+    Each order's changes are kept beside the target, in the order they
+    happened, so a late change corrects or withdraws an alert at any age.
+    The clock is the latest change seen; when it passes an order's deadline the
+    order is reported without a change of its own.
+    """
+    states = f"{target}_states"
+
+    def merge(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        if stored is not None:
+            old = stored.select("order_id", BUCKET, F.explode("changes").alias("c")).select("order_id", BUCKET, "c.*")
+            new = old.unionByName(new)
+        return delivery_states(collect_changes(new, (BUCKET,)), max_days)
+
+    def update(batch: DataFrame, _) -> None:
+        merge_by_key(batch, states, ["order_id"], merge)
+        known = read_keyed(batch.sparkSession, states)
+        replace_all(overdue_alerts(known, known.agg(F.max("last_change")).first()[0], max_days), target)
+
+    writer = changes.select("order_id", "changed_at", "change_id", "status").writeStream.foreachBatch(update)
+    return _start(writer, checkpoint, available_now, interval)
+
+
 def start_replicate(rows: DataFrame, target: str, checkpoint: str, available_now=True, interval="1 minute"):
     """Copy every row to the parquet ``target`` exactly once.
 

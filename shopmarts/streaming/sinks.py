@@ -7,14 +7,15 @@ ran once or several times.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from shopmarts.sources.buckets import BUCKET, bucket_of, finish_replacement, replace_buckets
 from shopmarts.sources.workspace import cut_lineage, discard
 
-BUCKET = "_bucket"
-
 
 def replace_all(batch: DataFrame, path: str) -> None:
     """Overwrite the target with the batch (for complete-mode results, where
@@ -34,50 +35,48 @@ def _latest(rows: DataFrame, key: list[str], newest: list[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.max(F.struct(*values)).alias("_row")).select(*key, "_row.*").select(*rows.columns)
 
 
-def upsert_by_key(batch: DataFrame, path: str, key: list[str], buckets: int = 64, newest: list[str] | None = None) -> None:
-    """Upsert the rows of ``batch`` into a keyed parquet table in place.
-
-    The table is partitioned into ``buckets`` hash buckets of the key.  Only
-    the buckets the batch touches are read, merged (the batch's row wins)
-    and rewritten, with dynamic partition overwrite; the merged buckets are
-    checkpointed first so the write never reads the files it replaces.
-    Batch rows carry full new values, so replaying a batch is harmless.
+def merge_by_key(batch: DataFrame, path: str, key: list[str], merge: Callable[[DataFrame | None, DataFrame], DataFrame], buckets: int = 64) -> None:
+    """Merge ``batch`` into a keyed parquet table in place.
 
-    With ``newest``, rows of one key compete instead, in the batch and with
-    the table: the one with the greatest values in those columns stays, so
-    late and repeated rows never replace a later one.
+    The table lies in ``buckets`` hash buckets of the key.  Only the buckets
+    that the batch touches are read and replaced; ``merge`` makes their new
+    rows from the stored ones (none at first) and the batch's, both with
+    their bucket.  A stop at any moment loses nothing: what it interrupted is
+    finished first, and then the batch is replayed.
     """
-    spark = batch.sparkSession
-    # The batch feeds two actions below; materializing it once keeps the
+    spark, log = batch.sparkSession, f"{path}_pending"
+    finish_replacement(spark, log)
+    # The batch feeds several actions below; materializing it once keeps the
     # stateful operators behind it from running twice.
-    if newest:
-        batch = _latest(batch, key, newest)
-    updates = cut_lineage(batch.withColumn(BUCKET, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")))
+    updates = cut_lineage(batch.withColumn(BUCKET, bucket_of(key, buckets)))
     # At most ``buckets`` small integers reach the driver.
     touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
-    if not touched:
-        discard(updates)
-        return
-    written = [updates]
-    current = _existing(spark, path)
-    if current is None:
-        merged = updates
-    else:
-        stored = current.filter(F.col(BUCKET).isin(touched))
+    if touched:
+        current = _existing(spark, path)
+        stored = None if current is None else current.filter(F.col(BUCKET).isin(touched))
+        replace_buckets(spark, log, {path: (merge(stored, updates), touched)})
+    discard(updates)
+
+
+def upsert_by_key(batch: DataFrame, path: str, key: list[str], buckets: int = 64, newest: list[str] | None = None) -> None:
+    """Upsert the rows of ``batch`` into a keyed table (see :func:`merge_by_key`).
+
+    The batch's row wins.  Its rows carry full new values, so replaying a
+    batch is harmless.  With ``newest``, rows of one key compete instead, in
+    the batch and with the table: the one with the greatest values in those
+    columns stays, so late and repeated rows never replace a later one.
+    """
+
+    def merge(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
+        if stored is None:
+            return updates
         if newest:
-            merged = cut_lineage(_latest(stored.unionByName(updates), [*key, BUCKET], newest))
-        else:
-            merged = cut_lineage(stored.join(updates.select(*key), key, "left_anti").unionByName(updates))
-        written.append(merged)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-    discard(*written)
+            return _latest(stored.unionByName(updates), [*key, BUCKET], newest)
+        return stored.join(updates.select(*key), key, "left_anti").unionByName(updates)
+
+    merge_by_key(_latest(batch, key, newest) if newest else batch, path, key, merge, buckets)
 
 
 def read_keyed(spark, path: str) -> DataFrame:
-    """A keyed table written by :func:`upsert_by_key`, without its bucket column."""
+    """A keyed table written by :func:`merge_by_key`, without its bucket column."""
     return spark.read.parquet(path).drop(BUCKET)
