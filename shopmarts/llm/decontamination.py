@@ -70,19 +70,22 @@ def best_match(pattern: str, text: str, masks: dict[str, int] | None = None) ->
 class Finder:
     """Searches texts for a set of items."""
 
-    def __init__(self, items: list[tuple[str | None, str]], error_rate: float):
+    def __init__(self, items: list[tuple[str | None, str]], error_rate: float, exact_below: int):
         import ahocorasick
 
-        self.error_rate, self.items, self.masks = error_rate, items, {}
+        self.error_rate, self.exact_below, self.items, self.masks = error_rate, exact_below, items, {}
         owners: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text) in enumerate(items):
-            for offset, piece in pieces(text, edit_budget(len(text), error_rate)):
+            for offset, piece in pieces(text, self.budget(text)):
                 owners.setdefault(piece, []).append((number, offset))
         self.automaton = ahocorasick.Automaton()
         for piece, places in owners.items():
             self.automaton.add_word(piece, (len(piece), places))
         self.automaton.make_automaton()
 
+    def budget(self, item: str) -> int:
+        return edit_budget(len(item), self.error_rate) if len(item) >= self.exact_below else 0
+
     def find(self, text: str | None) -> dict[int, int]:
         """Edits per item that the text holds, by the item's number."""
         text, found, tried = normalized(text), {}, set()
@@ -93,10 +96,14 @@ class Finder:
                 if found.get(number) == 0 or (number, begin) in tried:
                     continue
                 tried.add((number, begin))
+                if len(item) < self.exact_below:  # the hit is the whole item
+                    if not (text[begin - 1 : begin].isalnum() or text[end + 1 : end + 2].isalnum()):
+                        found[number] = 0
+                    continue
                 if text.startswith(item, max(begin, 0)) and begin >= 0:
                     found[number] = 0
                     continue
-                budget = edit_budget(len(item), self.error_rate)
+                budget = self.budget(item)
                 if number not in self.masks:
                     self.masks[number] = letter_masks(item)
                 edits = best_match(item, text[max(0, begin - budget) : begin + len(item) + budget], self.masks[number])
@@ -106,26 +113,27 @@ class Finder:
 
 
 def benchmark_hits(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.06, min_chars: int = 40, items_at_once: int = 20_000
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.06, exact_below: int = 40, items_at_once: int = 20_000
 ) -> DataFrame:
     """(doc_id, item_id, edits) for every benchmark item that a document holds.
 
     Texts are compared in lower case with single spaces.  Items that have
-    fewer than ``min_chars`` characters then, null ones included, are too
-    common to prove a leak and are never reported.  Repeated items are found
-    under each of their ids, repeated rows of ``docs`` give repeated hits.
+    fewer than ``exact_below`` characters then must stand in a text unchanged
+    and as whole words; null and blank ones are never found.  Repeated items
+    are found under each of their ids, repeated rows of ``docs`` give
+    repeated hits.
 
     The benchmark is searched for in blocks of ``items_at_once`` items, which
     bounds what a task has to hold; each block takes one pass over the texts.
     """
-    usable = benchmark.filter(F.length(F.trim("text")) >= min_chars).select(F.col("item_id").cast("string"), "text").distinct()
+    usable = benchmark.filter(F.col("text").rlike(r"\S")).select(F.col("item_id").cast("string"), "text").distinct()
     blocks = max(1, -(-usable.count() // items_at_once))
 
     def search(items: list[tuple[str, str]]) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            finder = Finder(shared.value, error_rate)
+            finder = Finder(shared.value, error_rate, exact_below)
             for batch in batches:
                 rows = [
                     (doc_id, finder.items[number][0], edits)
@@ -139,7 +147,7 @@ def benchmark_hits(
     found = None
     for block in range(blocks):
         chosen = usable.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        items = [(r["item_id"], text) for r in chosen if len(text := normalized(r["text"])) >= min_chars]
+        items = [(r["item_id"], text) for r in chosen if (text := normalized(r["text"]))]
         hits = search(sorted(items, key=str))
         found = hits if found is None else found.unionByName(hits)
     return found.withColumn("item_id", F.col("item_id").cast(benchmark.schema["item_id"].dataType))
@@ -153,7 +161,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents that hold no benchmark item, unchanged."""
-    leaks = benchmark_hits(docs, benchmark, **options).select(F.col("doc_id").alias("_id")).distinct()
+    """The documents that hold no benchmark item, unchanged.
+
+    Documents are told apart by their texts, so a missing or repeated doc_id
+    never drags a clean one along.
+    """
+    texts = docs.select(F.md5("text").alias("doc_id"), "text")
+    leaks = benchmark_hits(texts, benchmark, **options).select(F.col("doc_id").alias("_text")).distinct()
     row = docs.select(F.struct("*").alias("_row"))
-    return row.join(leaks, F.col("_row.doc_id").eqNullSafe(F.col("_id")), "left_anti").select("_row.*")
+    return row.join(leaks, F.md5("_row.text") == F.col("_text"), "left_anti").select("_row.*")

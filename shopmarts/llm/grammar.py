@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-#: Pairs are counted in a hash table of so many bins; of pairs that meet in a bin, one is counted.
+#: Pairs are counted in a hash table of so many bins; of pairs that meet in a bin, one is counted at first.
 BINS = 1 << 18
 SYMBOL = np.dtype("<u4")
 
@@ -43,20 +43,40 @@ def _frequent_pairs(key: np.ndarray, bins: np.ndarray, least: int, most_rules: i
     return owner[chosen], np.where(own, place[bins], -1)
 
 
-def compress(ids: np.ndarray, base: int, rounds: int = 3, least: int = 8, rules_a_round: int = 4096) -> Grammar:
+def _every_frequent_pair(key: np.ndarray, at: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`_frequent_pairs`, with all pairs at the positions ``at`` counted."""
+    pairs, pair, counts = np.unique(key[at], return_inverse=True, return_counts=True)
+    frequent = counts >= least
+    place = np.full(len(key), -1, np.int64)
+    place[at] = np.where(frequent, np.cumsum(frequent) - 1, -1)[pair]
+    return pairs[frequent], place
+
+
+def compress(ids: np.ndarray, base: int, least: int = 8, rules_a_round: int = 4096) -> Grammar:
     """The grammar of ``ids``, all of which are below ``base``.
 
-    Each round gives up to ``rules_a_round`` pairs that occur ``least`` times
-    or more a symbol of their own and replaces them from left to right;
-    where replaced pairs would overlap, the first one wins.
+    Each round gives pairs that occur ``least`` times or more a symbol of their
+    own and replaces them from left to right; where replaced pairs would
+    overlap, the first one wins.  The first rounds take the ``rules_a_round``
+    most frequent pairs, later ones all.  It ends when no pair occurs that
+    often any more.
     """
     symbols, rules, lengths = ids.astype(SYMBOL), [np.empty((0, 2), SYMBOL)], np.empty(0, np.int64)
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    newest = None  # once all pairs are counted, only those with a newer symbol can become frequent
+    while len(symbols) >= least:
         key = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        bins = ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).view(np.int64)
-        pairs, place = _frequent_pairs(key, bins, least, rules_a_round)
+        pairs = ()
+        if newest is None:
+            bins = ((key * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).view(np.int64)
+            pairs, place = _frequent_pairs(key, bins, least, rules_a_round)
+        if len(pairs) < rules_a_round:
+            if newest is None:
+                at = np.flatnonzero(np.bincount(bins, minlength=BINS)[bins] >= least)
+            else:
+                new = symbols >= newest
+                at = np.flatnonzero(new[:-1] | new[1:])
+            pairs, place = _every_frequent_pair(key, at, least)
+            newest = base + len(lengths)
         if not len(pairs):
             break
         at = np.flatnonzero(place >= 0)

@@ -21,16 +21,17 @@ from shopmarts.llm.sampling import labelled_sample
 from shopmarts.llm.texts import map_texts
 
 BUCKETS = 1 << 16
-HEAD, TAIL = 10, 3
+#: Longer words, and text without spaces, are labelled in pieces of so many letters.
+PIECE, TAIL = 12, 3
 #: Training sequences: stretches of neighbouring words of one document each.
 STRETCH, STRETCHES = 8, 4
 
 
 def word_features(words: list[str]) -> np.ndarray:
     """Hashed features, one row per word: prefixes and suffixes of one to three
-    letters, the bigrams and trigrams of the word's beginning, and the word."""
+    letters, its bigrams and trigrams, and the word."""
     n = len(words)
-    head = np.array([w[:HEAD] for w in words], f"U{HEAD}").view(np.uint32).reshape(n, HEAD).astype(np.uint64)
+    head = np.array([w[:PIECE] for w in words], f"U{PIECE}").view(np.uint32).reshape(n, PIECE).astype(np.uint64)
     tail = np.array([w[::-1][:TAIL] for w in words], f"U{TAIL}").view(np.uint32).reshape(n, TAIL).astype(np.uint64)
     length = np.array([len(w) for w in words], np.uint64)
     a, b, c, d = (np.uint64(p) for p in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5))
@@ -89,8 +90,9 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, change: np.ndarray
 
 
 def spoken_words(text: str | None) -> list[str]:
-    """Lower-case words; what has no letter at its ends is cut off."""
-    return [w for w in (token.strip("0123456789.,;:!?'\"()[]{}<>#*$%&|@+-_=/\\") for token in (text or "").lower().split()) if w]
+    """Lower-case words in pieces of up to ``PIECE`` letters; what has no letter at a word's ends is cut off."""
+    words = (token.strip("0123456789.,;:!?'\"()[]{}<>#*$%&|@+-_=/\\") for token in (text or "").lower().split())
+    return [piece for w in words for piece in ([w] if len(w) <= PIECE else (w[i : i + PIECE] for i in range(0, len(w), PIECE))) if piece]
 
 
 def has_letter(text: str | None) -> bool:
@@ -98,7 +100,7 @@ def has_letter(text: str | None) -> bool:
 
 
 def fit_languages(docs: DataFrame, most_rows: int = 6_000, passes: int = 4, seed: int = 7) -> LanguageModel:
-    """Train on up to ``most_rows`` documents with a known ``lang``.
+    """Train on up to ``most_rows`` documents with a known ``lang``, as many of each language as there are.
 
     Each gives up to ``STRETCHES`` stretches of ``STRETCH`` words from all
     over its text.  Stretches of different documents are chained to
@@ -111,11 +113,13 @@ def fit_languages(docs: DataFrame, most_rows: int = 6_000, passes: int = 4, seed
             rows = []
             for doc_id, lang, text in zip(batch["doc_id"], batch["label"], batch["text"]):
                 words = spoken_words(text)
+                if 0 < len(words) < STRETCH:  # a short text is read again from its start
+                    words = (words * STRETCH)[:STRETCH]
                 starts = np.linspace(0, max(0, len(words) - STRETCH), STRETCHES).astype(int)
-                rows += [(str(doc_id), lang, words[s : s + STRETCH]) for s in np.unique(starts) if len(words) >= STRETCH]
+                rows += [(str(doc_id), lang, words[s : s + STRETCH]) for s in np.unique(starts) if words]
             yield pd.DataFrame(rows, columns=["doc", "lang", "words"])
 
-    taken = labelled_sample(docs, labels, "lang", most_rows).mapInPandas(run, "doc string, lang string, words array<string>").toPandas()
+    taken = labelled_sample(docs, labels, "lang", most_rows, alike=True).mapInPandas(run, "doc string, lang string, words array<string>").toPandas()
     taken["words"] = taken["words"].map(tuple)
     taken = taken.sort_values(["doc", "words"]).reset_index(drop=True)
     languages = sorted(taken["lang"].unique())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,13 +11,20 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: int) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: int, alike: bool = False) -> DataFrame:
     """(doc_id, text, label) for up to ``most_rows`` labelled documents, chosen
     by a hash of their id.  Rows without an id, a text or a label are left out.
+    With ``alike`` rare labels are taken first, so that each has as many rows as
+    the others, or all it has.
 
     Only ids and labels are sorted; the chosen ones, at most ``most_rows``
     small rows, are broadcast to the scan of the texts.
     """
     known = labels.filter(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-    chosen = known.select("doc_id", F.col(label).alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    known = known.select("doc_id", F.col(label).alias("label"))
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    if alike:
+        known = known.withColumn("_place", F.row_number().over(Window.partitionBy("label").orderBy(*order))).filter(F.col("_place") <= most_rows)
+        order.insert(0, F.col("_place"))
+    chosen = known.orderBy(*order).limit(most_rows).select("doc_id", "label")
     return docs.select("doc_id", "text").filter(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")

@@ -72,7 +72,8 @@ class Encoder:
     Words repeat, so each is encoded once and remembered: in ``spaced`` as it
     stands after a space, in ``first`` as it begins a line or text.  Such a
     tokenizer never joins letters with the punctuation or line break after
-    them, so what a word is made of is remembered as well.
+    them, so what a word is made of is remembered as well.  A special token
+    in a text keeps its own id.
     """
 
     letters = _byte_letters()
@@ -82,7 +83,9 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        special = self.tokenizer.get_added_tokens_decoder().values()
+        #: Special tokens that white space is part of; texts with them are encoded whole.
+        self.wide = [t.content for t in special if t.lstrip or t.rstrip or t.single_word or any(map(str.isspace, t.content))]
         self.model = self.tokenizer.model
         self.spaced, self.first = Words(self._after_space), Words(lambda word: self._learn(word, ""))
         self.marks = Words(self._encode)
@@ -111,6 +114,9 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         out = []
         for text in texts:
+            if any(token in text for token in self.wide):
+                out.append(np.frombuffer(self._encode(text), SYMBOL))
+                continue
             for words in (self.spaced, self.first, self.marks):
                 if len(words) > REMEMBERED:
                     words.clear()

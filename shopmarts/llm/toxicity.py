@@ -6,12 +6,13 @@ follow) or plain.  Five transducers, composed into one, then read the clause:
 
 * negation turns an insult or threat shortly after "not" or "never" into a denied one,
 * reported speech turns those after "said" or "wrote" into quoted ones,
-* target finds out whether the clause speaks to somebody, which weighs more,
-* insult and threat give the remaining matches their weight.
+* target joins insults and threats with the person they are aimed at, before or
+  after them,
+* insult and threat give the matches their weight; a threat at nobody has none.
 
-A clause scores the weights of its matches times the strength of the words; a
-word on its own, outside such a match, scores nothing.  What a denied, quoted
-or open match is worth to a whole document is fitted on labelled documents.
+A clause scores the weights of its matches times the strength of the words.
+What an aimed, lone, denied or quoted match is worth to a whole document is
+fitted on labelled documents.
 
 Which words insult is learned as well: words, and stems that a family of
 words begins with, that occur almost only in documents labelled toxic.
@@ -32,7 +33,7 @@ from shopmarts.llm.sampling import labelled_sample
 from shopmarts.llm.texts import map_texts
 from shopmarts.llm.transducers import Transducer
 
-SYMBOLS = ("plain", "insult", "threat", "target", "negation", "report", "denied", "quoted")
+SYMBOLS = ("plain", "insult", "threat", "target", "negation", "report", "denied", "quoted", "aimed insult", "aimed threat")
 
 # Function words of the grammar in English, German, French and Spanish.
 TARGETS = "you your you're yourself u du dich dir dein deine ihr euch tu toi te ton ta vous votre tú ti usted ustedes vosotros"
@@ -55,20 +56,20 @@ NEGATION = Transducer(
     {1: 0, 2: 1, 3: 2},
 )
 REPORTED = Transducer(({"report": (1, "report", 0.0)}, {o: (1, "quoted", 0.0) for o in (*_offences, "denied")}), {})
-#: State 1: somebody is spoken to; state 2: an offence waits for its target.
+#: State 1: somebody is spoken to; states 2 and 3: an insult or threat waits for its target.
 TARGET = Transducer(
     (
-        {"target": (1, "target", 0.0), **{o: (2, o, 0.0) for o in _offences}},
-        {o: (1, o, 0.5) for o in _offences},
-        {"target": (1, "target", 0.5), **{o: (2, o, 0.0) for o in _offences}},
+        {"target": (1, "target", 0.0), "insult": (2, "insult", 0.0), "threat": (3, "threat", 0.0)},
+        {"insult": (1, "aimed insult", 0.0), "threat": (1, "aimed threat", 0.0)},
+        {"target": (1, "aimed insult", 0.0), "threat": (3, "threat", 0.0)},
+        {"target": (1, "aimed threat", 0.0)},
     ),
     {},
 )
-INSULT = Transducer(({"insult": (0, "insult", 1.0), "denied": (0, "denied", 1.0), "quoted": (0, "quoted", 1.0)},), {})
-#: A threat counts only in a clause that speaks to somebody.
-THREAT = Transducer(({"target": (1, "target", 0.0), "threat": (0, "plain", 0.0)}, {"threat": (1, "threat", 1.0)}), {})
+INSULT = Transducer(({"aimed insult": (0, "abuse", 1.0), "insult": (0, "insult", 1.0), "denied": (0, "denied", 1.0), "quoted": (0, "quoted", 1.0)},), {})
+THREAT = Transducer(({"aimed threat": (0, "threat", 1.0), "threat": (0, "plain", 0.0)},), {})
 GRAMMAR = reduce(lambda a, b: a.then(b, SYMBOLS), (NEGATION, REPORTED, TARGET, INSULT, THREAT))
-OUTCOMES = ("insult", "threat", "denied", "quoted")
+OUTCOMES = ("abuse", "threat", "insult", "denied", "quoted")
 
 
 @dataclass(frozen=True)
@@ -80,8 +81,8 @@ class ToxicityModel:
     weights: tuple[float, ...]
 
 
-#: Before any label is seen: a clear insult is toxic, a denied or quoted one hardly.
-PRIOR = (-3.0, 5.0, 5.0, 1.0, 1.0)
+#: Before any label is seen: insulting or threatening somebody is toxic, a lone, denied or quoted word hardly.
+PRIOR = (-3.0, 6.5, 6.5, 1.5, 1.0, 1.0)
 
 
 class Reader:
@@ -120,8 +121,6 @@ class Reader:
                 state, outcome, weight = GRAMMAR.step(state, symbol)
                 if outcome in totals:
                     totals[outcome] += weight * strength
-                elif weight:  # a target that follows its insult
-                    totals["insult"] += weight
                 state, last = 0 if ends else state, i
         return [float(np.log1p(totals[o])) for o in OUTCOMES]
 
@@ -133,7 +132,8 @@ def learn_terms(sample: DataFrame, least_documents: int = 4, most_terms: int = 5
     that share their two smallest line hashes only one counts.  The strength
     is the share of toxic documents among those with the term, smoothed
     towards zero; terms below 0.8 are left out.  A stem needs three words or
-    more that begin with it, and twice as many finds as a word.
+    more that begin with it, and twice as many finds as a word.  The model
+    holds the ``most_terms`` terms found in most toxic documents.
     """
     lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
     single = sample.withColumn("copy", F.slice(F.array_sort(F.array_distinct(lines)), 1, 2)).dropDuplicates(["copy", "label"])
@@ -171,7 +171,7 @@ def fit_weights(rows: np.ndarray, labels: np.ndarray, pull: float = 1.0, steps:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> ToxicityModel:
     """Learn terms and weights from up to ``most_rows`` documents labelled ``toxic`` (0 or 1).
 
-    Only the learned terms and four numbers per sampled document reach the driver.
+    Only the learned terms (see :func:`learn_terms`) and five numbers per sampled document reach the driver.
     """
     sample = labelled_sample(docs, labels, "toxic", most_rows)
     terms = {word: 1.0 for word in INSULTS.split()} | learn_terms(sample)
