@@ -72,11 +72,11 @@ def mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("row.doc_id", "size", F.col("source_size").cast("bigint").alias("source_size"), "target", taken, "copies")
 
 
-def token_table(spark: SparkSession, folder: str, docs: DataFrame | None = None, tokenizer: str | None = None) -> DataFrame:
+def token_table(spark: SparkSession, folder: str, docs: DataFrame | None = None, tokenizer: str | None = None, **options) -> DataFrame:
     """Write all documents as a token table and report what it holds, read back from its files."""
     path = new_run_dir(spark, "tokens")
     docs = read(spark, folder, "documents") if docs is None else docs
-    token_files.write_tokens(docs, path, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    token_files.write_tokens(docs, path, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), **options)
     return token_files.token_index(spark, path)
 
 

@@ -78,7 +78,8 @@ class Encoder:
 
     letters = _byte_letters()
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, remembered: int = REMEMBERED):
+        self.remembered = remembered
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -118,7 +119,7 @@ class Encoder:
                 out.append(np.frombuffer(self._encode(text), SYMBOL))
                 continue
             for words in (self.spaced, self.first, self.marks):
-                if len(words) > REMEMBERED:
+                if len(words) > self.remembered:
                     words.clear()
             start, *words = text.split(" ")
             try:
@@ -131,9 +132,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> Encoder:
+def _encoder(tokenizer: str, remembered: int) -> Encoder:
     """The encoder of this Python worker; the next task that it runs goes on with the words learned so far."""
-    return Encoder(tokenizer)
+    return Encoder(tokenizer, remembered)
 
 
 def _slices(batch: pd.DataFrame, chars: int = 2_000_000) -> Iterator[pd.DataFrame]:
@@ -143,12 +144,13 @@ def _slices(batch: pd.DataFrame, chars: int = 2_000_000) -> Iterator[pd.DataFram
         yield rows
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, base: int = 1 << 20) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, base: int = 1 << 20, remembered: int = REMEMBERED) -> None:
     """Encode every text of ``docs`` and write the token table to ``path``.
 
     Null texts count as empty; every document ends with ``end_id``, so an
     empty one has just that.  Null doc_ids come first; rows with equal
-    doc_ids are neighbours.  ``base`` must be above all token ids.  The
+    doc_ids are neighbours.  ``base`` must be above all token ids.  Workers
+    hold the ids of ``remembered`` words; fewer take less memory, but time.  The
     rows are range partitioned, so a run of the job can be repeated part by
     part when an executor is lost.
     """
@@ -167,7 +169,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, start, part = _encoder(tokenizer.value), 0, 0
+        encoder, start, part = _encoder(tokenizer.value, remembered), 0, 0
         doc_ids: list = []
         ids: list[np.ndarray] = []
 
