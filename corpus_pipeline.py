@@ -34,8 +34,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents become token files; the result lists what the files hold."""
-    return jobs.token_table(spark, folder, docs)
+    """All documents become token files; the result lists what the files hold.
+
+    The workers still hold memory of the stages before, so they remember fewer words.
+    """
+    return jobs.token_table(spark, folder, docs, remembered=250_000)
 
 
 STAGES = [
