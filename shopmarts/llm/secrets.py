@@ -12,8 +12,8 @@ be harmless.
 
 from __future__ import annotations
 
-import hashlib
 import re
+from collections import deque
 from collections.abc import Iterator
 from math import log2
 
@@ -86,10 +86,12 @@ def find_secrets(text: str | None, allowed: re.Pattern, window: int = 20) -> lis
     found = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    patterned = list(found)
+    # Candidates come in order, so one walk over the patterned spans tells which overlap.
+    patterned, reached = deque(sorted(found)), 0
     for m in CANDIDATE.finditer(text):
-        inside = any(start < m.end() and m.start() < end for start, end, _ in patterned)
-        if not inside and not allowed.match(m[0]) and holds_key(m[0], window):
+        while patterned and patterned[0][0] < m.end():
+            reached = max(reached, patterned.popleft()[1])
+        if reached <= m.start() and not allowed.match(m[0]) and holds_key(m[0], window):
             found.append((m.start(), m.end(), "entropy"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
@@ -106,7 +108,3 @@ def scan_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, window: in
             yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": spans})
 
     return map_texts(docs, run, "spans array<struct<kind:string,start:bigint,end:bigint>>")
-
-
-def digest(spans: str) -> str:
-    return hashlib.sha256(spans.encode()).hexdigest()
