@@ -57,12 +57,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in each document: counts per pattern and the places of all findings."""
-    found = personal_data.find_personal_data(read(spark, folder, "documents"))
+    """Personal data in each document: counts per pattern, the places of all findings, and the text without them."""
+    found = personal_data.sanitize_personal_data(read(spark, folder, "documents"))
     counts = [_count(i).alias(f"n_{k}") for i, k in enumerate(personal_data.PATTERNS)]
     patterned = F.filter("spans", lambda s: s["kind"] < len(personal_data.PATTERNS))
     text = _span_text(F.col("spans"), personal_data.KINDS)
-    return found.select("doc_id", *counts, F.sha2(_span_text(patterned, personal_data.KINDS), 256).alias("base_sha256"), text.alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(_span_text(patterned, personal_data.KINDS), 256).alias("base_sha256"), text.alias("spans"), F.col("text").alias("sanitized"))
 
 
 def mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,8 @@ Everything here is a DataFrame expression; no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,12 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = (*PATTERNS, "term")
-SPAN = "array<struct<start:bigint,kind:int,end:bigint,value:string>>"
+SPAN = "array<struct<start:bigint,kind:int,end:bigint,value:string,becomes:string>>"
+#: Findings are taken in blocks of this size: an array that grows by one entry at a
+#: time is copied each time, so very long texts would take quadratic time otherwise.
+BLOCK = 128
+#: Characters in a piece of text from which surroundings are cut.
+PIECE = 1024
 SPACE = r"[\x20\x09-\x0D]+"
 MARKS = ".,!?;:'\"()[]<>"
 
@@ -45,24 +52,46 @@ def _valid(kind: str, value: Column) -> Column:
     }[kind]
 
 
-def spans_of(text: Column, pattern: Column, kind: str) -> Column:
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """``items`` in arrays of ``BLOCK`` entries; an empty array is one empty block."""
+
+    def cut(whole: Column) -> Column:
+        last = F.floor((F.greatest(F.size(whole), F.lit(1)) - 1) / BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(whole, b * BLOCK + 1, BLOCK))
+
+    return _bound(items, cut)
+
+
+def spans_of(text: Column, pattern: Column, kind: str, becomes: Callable[[Column], Column] | None = None) -> Column:
     """All valid matches of ``pattern`` with their positions in code points.
 
     The matches and the text between them, taken in turn, add up to the
-    positions.
+    positions.  ``becomes`` gives what stands for a match in the sanitised
+    text, its kind in angle brackets by default.
     """
     found, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPAN).alias("spans"))
+    becomes = becomes or (lambda value: F.lit(f"<{kind}>"))
 
     def step(state: Column, piece: Column) -> Column:
         begin = state["at"] + F.length(piece["between"])
         end = begin + F.coalesce(F.length(piece["found"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), piece["found"].alias("value"))
+        span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), piece["found"].alias("value"), becomes(piece["found"]).alias("becomes"))
         keep = piece["found"].isNotNull() & _valid(kind, piece["found"])
         return F.struct(end.alias("at"), F.when(keep, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
+    def join(state: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: s.withField("start", s["start"] + state["at"]).withField("end", s["end"] + state["at"]))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["spans"], moved).alias("spans"))
+
     pieces = F.arrays_zip(between.alias("between"), found.alias("found"))
-    return F.when(F.size(found) > 0, F.aggregate(pieces, start, step, lambda s: s["spans"])).otherwise(F.array().cast(SPAN))
+    by_block = F.transform(_blocks(pieces), lambda block: F.aggregate(block, start, step))
+    return F.when(F.size(found) > 0, F.aggregate(by_block, start, join, lambda s: s["spans"])).otherwise(F.array().cast(SPAN))
 
 
 def pattern_spans(text: Column) -> Column:
@@ -117,51 +146,83 @@ def revealing_terms(
     return cut_lineage(told.groupBy("term").agg(F.max_by("kind", part).alias("kind"), F.max(part).alias("share")))
 
 
-def find_personal_data(docs: DataFrame, near: int = 80, **thresholds) -> DataFrame:
-    """Per row of ``docs``: doc_id and spans, an array of (start, kind, end, value).
+def _surroundings(text: Column, spans: Column, near: int) -> Column:
+    """Per span its kind, value and the words within ``near`` characters of it."""
 
-    ``kind`` is an index into ``KINDS``; positions are code points, end
-    exclusive; spans are in order of start and kind.  The patterns' own
-    matches always stay; revealing terms come on top as kind "term".  Null
-    and empty texts have no spans.
-    """
-    text = F.coalesce("text", F.lit(""))
-    spanned = docs.select("doc_id", text.alias("text"), pattern_spans(text).alias("spans"))
+    def cut(pieces: Column, start: Column, length: Column) -> Column:
+        i = F.floor(start / PIECE).cast("int")
+        two = F.concat(F.coalesce(F.get(pieces, i), F.lit("")), F.coalesce(F.get(pieces, i + 1), F.lit("")))
+        return F.substring(two, (start - i * PIECE + 1).cast("int"), length.cast("int"))
 
-    def surrounding(span: Column) -> Column:
+    def surrounding(pieces: Column, span: Column) -> Column:
         first = F.greatest(span["start"] - near, F.lit(0))
-        before = F.substring(F.col("text"), (first + 1).cast("int"), (span["start"] - first).cast("int"))
-        after = F.substring(F.col("text"), (span["end"] + 1).cast("int"), F.lit(near))
+        before, after = cut(pieces, first, span["start"] - first), cut(pieces, span["end"], F.lit(near))
         # The outermost words may be cut in half.
         whole = F.concat_ws(" ", F.regexp_replace(before, r"^[^\x20\x09-\x0D]+", ""), F.regexp_replace(after, r"[^\x20\x09-\x0D]+$", ""))
         return F.struct(span["kind"].alias("kind"), F.lower(span["value"]).alias("value"), whole.alias("near"))
 
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, _bound(pieces, lambda p: F.transform(spans, lambda s: surrounding(p, s))))
+
+
+def sanitize_personal_data(docs: DataFrame, near: int = 80, removed_share: float = 0.95, **thresholds) -> DataFrame:
+    """Per row of ``docs``: doc_id, spans, an array of (start, kind, end, value,
+    becomes), and text, in which every span is replaced by what it becomes.
+
+    ``kind`` is an index into ``KINDS``; positions are code points of the
+    original text, end exclusive; spans are in order of start and kind.  The
+    patterns' own matches always stay and become their kind, as in
+    ``<email>``; revealing terms come on top as kind "term".  A term becomes
+    the kind of value that it reveals, or nothing when at least
+    ``removed_share`` of its texts have that value near it.  Null and empty
+    texts have no spans; both give an empty text.
+    """
+    text = F.coalesce("text", F.lit(""))
+    spanned = docs.select("doc_id", text.alias("text")).withColumn("spans", pattern_spans(F.col("text")))
     found = cut_lineage(
-        spanned.select("doc_id", F.xxhash64("text").alias("text_key"), "spans", F.transform("spans", surrounding).alias("surroundings"))
+        spanned.select("doc_id", F.xxhash64("text").alias("text_key"), "text", "spans", _surroundings(F.col("text"), F.col("spans"), near).alias("surroundings"))
     )
     terms = revealing_terms(docs, found, near=near, **thresholds)
-    if terms.isEmpty():
-        return found.select("doc_id", "spans")
-    used = docs.select("doc_id", "text", F.explode(_terms(F.col("text"))).alias("term")).join(terms.select("term"), "term")
-    listed = used.groupBy("doc_id", F.xxhash64("text").alias("text_key")).agg(F.collect_set("term").alias("terms"), F.first("text").alias("text"))
-    quoted = F.array_join(F.transform("terms", lambda t: F.concat(F.lit("\\Q"), t, F.lit("\\E"))), "|")
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}_-])(?:"), quoted, F.lit(r")(?![\p{L}\p{N}_-])"))
-    more = listed.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), spans_of(F.col("text"), pattern, "term").alias("more"))
-    joined = found.join(more, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
-    return joined.select("doc_id", F.array_sort(F.concat("spans", F.coalesce("more", F.array().cast(SPAN)))).alias("spans"))
+    spans = F.col("spans")
+    if not terms.isEmpty():
+        kind = F.element_at(F.array(*[F.lit(f"<{k}>") for k in KINDS]), F.col("kind") + 1)
+        terms = terms.select("term", F.when(F.col("share") >= removed_share, "").otherwise(kind).alias("becomes"))
+        used = found.select("doc_id", "text_key", F.explode(_terms(F.col("text"))).alias("term")).join(terms, "term")
+        listed = used.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
+            F.map_from_entries(F.collect_set(F.struct("term", "becomes"))).alias("terms")
+        )
+        found = found.join(listed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
+        quoted = F.array_join(F.transform(F.map_keys("terms"), lambda t: F.concat(F.lit("\\Q"), t, F.lit("\\E"))), "|")
+        pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}_-])(?:"), quoted, F.lit(r")(?![\p{L}\p{N}_-])"))
+        more = spans_of(F.col("text"), pattern, "term", lambda value: F.coalesce(F.element_at("terms", F.lower(value)), F.lit("")))
+        spans = F.when(F.col("terms").isNull(), spans).otherwise(F.array_sort(F.concat(spans, more)))
+    return found.select("doc_id", "text", spans.alias("spans")).select("doc_id", "spans", sanitized(F.col("text"), F.col("spans")).alias("text"))
+
+
+def find_personal_data(docs: DataFrame, **settings) -> DataFrame:
+    """doc_id and spans of :func:`sanitize_personal_data`, for readers that need no texts."""
+    return sanitize_personal_data(docs, **settings).select("doc_id", "spans")
 
 
 def sanitized(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in angle brackets; of
-    overlapping spans the first names the gap."""
-    names = F.array(*[F.lit(f"<{k}>") for k in KINDS])
+    """``text`` with each span replaced by what it becomes; of overlapping
+    spans the first names the gap."""
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("done"))
 
-    def step(state: Column, span: Column) -> Column:
-        kept = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        new = F.concat(state["done"], kept, F.element_at(names, span["kind"] + 1))
-        inside = span["start"] < state["at"]
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(inside, state["done"]).otherwise(new).alias("done"))
+    def cut(text: Column, start: Column, end: Column) -> Column:
+        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
+
+    def block(state: Column, spans: Column) -> Column:
+        """One block of spans, in the stretch of text from the last one to its end."""
+        reached = F.greatest(state["at"], F.array_max(F.transform(spans, lambda s: s["end"])))
+        begin = F.struct(state["at"].alias("at"), F.lit("").alias("done"), state["at"].alias("from"), cut(text, state["at"], reached).alias("stretch"))
+
+        def step(inner: Column, span: Column) -> Column:
+            kept = cut(inner["stretch"], inner["at"] - inner["from"], span["start"] - inner["from"])
+            done = F.when(span["start"] < inner["at"], inner["done"]).otherwise(F.concat(inner["done"], kept, span["becomes"]))
+            return F.struct(F.greatest(inner["at"], span["end"]).alias("at"), done.alias("done"), inner["from"].alias("from"), inner["stretch"].alias("stretch"))
+
+        return F.struct(reached.alias("at"), F.concat(state["done"], F.aggregate(spans, begin, step, lambda s: s["done"])).alias("done"))
 
-    rest = F.length(text)
-    return F.aggregate(spans, start, step, lambda s: F.concat(s["done"], F.substring(text, (s["at"] + 1).cast("int"), rest)))
+    joined = F.aggregate(_blocks(spans), start, block, lambda s: F.concat(s["done"], cut(text, s["at"], F.length(text).cast("bigint"))))
+    return F.when(F.size(spans) > 0, joined).otherwise(text)
