@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmarts.llm.texts import bound
 from shopmarts.sources.workspace import cut_lineage
 
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -52,11 +53,6 @@ def _valid(kind: str, value: Column) -> Column:
     }[kind]
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _blocks(items: Column) -> Column:
     """``items`` in arrays of ``BLOCK`` entries; an empty array is one empty block."""
 
@@ -64,7 +60,7 @@ def _blocks(items: Column) -> Column:
         last = F.floor((F.greatest(F.size(whole), F.lit(1)) - 1) / BLOCK).cast("int")
         return F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(whole, b * BLOCK + 1, BLOCK))
 
-    return _bound(items, cut)
+    return bound(items, cut)
 
 
 def spans_of(text: Column, pattern: Column, kind: str, becomes: Callable[[Column], Column] | None = None) -> Column:
@@ -162,7 +158,7 @@ def _surroundings(text: Column, spans: Column, near: int) -> Column:
         return F.struct(span["kind"].alias("kind"), F.lower(span["value"]).alias("value"), whole.alias("near"))
 
     pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
-    return F.when(F.size(spans) > 0, _bound(pieces, lambda p: F.transform(spans, lambda s: surrounding(p, s))))
+    return F.when(F.size(spans) > 0, bound(pieces, lambda p: F.transform(spans, lambda s: surrounding(p, s))))
 
 
 def sanitize_personal_data(docs: DataFrame, near: int = 80, removed_share: float = 0.95, **thresholds) -> DataFrame:
