@@ -187,6 +187,8 @@ def sanitize_personal_data(docs: DataFrame, near: int = 80, removed_share: float
         listed = used.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
             F.map_from_entries(F.collect_set(F.struct("term", "becomes"))).alias("terms")
         )
+        # Few documents use such terms; written first, their size is known and the texts need no shuffle.
+        listed = cut_lineage(listed)
         found = found.join(listed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
         quoted = F.array_join(F.transform(F.map_keys("terms"), lambda t: F.concat(F.lit("\\Q"), t, F.lit("\\E"))), "|")
         pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}_-])(?:"), quoted, F.lit(r")(?![\p{L}\p{N}_-])"))
