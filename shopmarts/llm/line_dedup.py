@@ -104,7 +104,7 @@ def _selected_places(text: Column, least_words: int) -> Column:
 def _boilerplate(docs: DataFrame, least_words: int, least_texts: int) -> DataFrame:
     """(doc_id, text_key, line, last): the later places of runs that stand in ``least_texts`` different texts."""
     runs = docs.select("doc_id", "text_key", F.explode(_windows(F.col("text"), least_words)).alias("w"))
-    runs = runs.select("doc_id", "text_key", "w.line", "w.last", "w.content")
+    runs = cut_lineage(runs.select("doc_id", "text_key", "w.line", "w.last", "w.content"))
     # A run has at least as many places as texts; that rules out most runs before texts are told apart.
     often = cut_lineage(runs.groupBy("content").agg(F.count(F.lit(1)).alias("places")).filter(F.col("places") >= least_texts).select("content"))
     places = cut_lineage(runs.join(often, "content"))
