@@ -82,7 +82,10 @@ def run_merge_orders_into_replica(spark: SparkSession, source, target=None) -> D
 
 
 def run_order_line_facts(spark: SparkSession, source, target=None) -> DataFrame:
-    """Write the wide order-line table partitioned by order month; read it back."""
+    """Write the wide order-line table partitioned by order month; read it back.
+
+    A database gets one plain table.
+    """
     dst = target_store(spark, target, "facts")
     facts = order_line_facts(
         load(spark, source, "order_details"),
@@ -91,6 +94,9 @@ def run_order_line_facts(spark: SparkSession, source, target=None) -> DataFrame:
         load(spark, source, "products"),
         load(spark, source, "categories"),
     )
+    if dst.kind == "jdbc":
+        overwrite_table(facts, dst, "order_line_facts")
+        return read_table(spark, dst, "order_line_facts", facts.schema)
     # A month's rows go to a few tasks, so that a month has few files.
     spread = facts.repartition("order_month", F.pmod(F.xxhash64("order_detail_id"), F.lit(FILES_PER_MONTH)))
     spread.write.mode("overwrite").partitionBy("order_month").parquet(dst.table_path("order_line_facts"))

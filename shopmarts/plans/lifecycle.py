@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from shopmarts.functions.dates import as_date
 from shopmarts.operators import customers, status_log
 from shopmarts.operators.stock import allocate_stock
+from shopmarts.plans.concurrency import run_all
 from shopmarts.plans.loads import replicate_table
 from shopmarts.plans.marts import target_store
 from shopmarts.schemas import SOURCE_TABLES, USERS
-from shopmarts.sources.store import overwrite_table, read_table, same_table, write_snapshot
+from shopmarts.sources.store import Store, overwrite_table, read_snapshots, read_table, same_table, write_snapshot
 from shopmarts.sources.tables import as_store, load
 from shopmarts.sources.workspace import cut_lineage
 
@@ -34,10 +35,13 @@ def run_backfill_order_snapshots(spark: SparkSession, source, target=None, first
     """Write the order mart's dated snapshots of past days; the days read back.
 
     A rerun replaces the days from ``first_day`` to ``last_day`` and no others.
+    A database gets one table per day.
     """
     dst = target_store(spark, target, "snapshots")
     first, last = as_date(first_day), as_date(last_day)
     stats = cut_lineage(status_log.daily_order_stats(load(spark, source, "shop_orders"), load(spark, source, "order_status_log"), first, last))
+    if dst.kind == "jdbc":
+        return _snapshots_in_database(stats, dst, [first + timedelta(days=n) for n in range((last - first).days + 1)])
     path = dst.table_path(SNAPSHOTS)
     writer = stats.repartition("snapshot_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("snapshot_date").parquet(path)
@@ -50,6 +54,17 @@ def run_backfill_order_snapshots(spark: SparkSession, source, target=None, first
     return spark.read.schema(stats.schema).parquet(path).filter(days).select(*stats.columns)
 
 
+def _snapshots_in_database(stats: DataFrame, dst: Store, days: list[date]) -> DataFrame:
+    """Write each day's rows, one per order status, to that day's table; the days read back."""
+
+    def snapshot(day: date):
+        of_day = stats.filter(F.col("snapshot_date") == F.lit(day)).drop("snapshot_date")
+        return lambda: write_snapshot(of_day.coalesce(1), dst, SNAPSHOTS, day)
+
+    run_all([snapshot(day) for day in days])
+    return read_snapshots(stats.sparkSession, dst, SNAPSHOTS, days).select(*stats.columns)
+
+
 def run_merge_customer_accounts(spark: SparkSession, source, target=None) -> DataFrame:
     """Write merged customers, all orders under the surviving ids and the map
     from old to surviving ids; the merged customers read back."""

@@ -11,8 +11,9 @@ from shopmarts.operators import checks, integrity
 from shopmarts.plans.concurrency import run_all
 from shopmarts.plans.marts import DEFAULT_AS_OF, target_store
 from shopmarts.schemas import PRIMARY_KEYS, SOURCE_TABLES, TABLE_SCHEMAS, as_nullable
-from shopmarts.sources.store import overwrite_table, read_table
+from shopmarts.sources.store import Store, overwrite_table, read_table
 from shopmarts.sources.tables import as_store, load
+from shopmarts.sources.workspace import cut_lineage
 
 
 def _raw(spark: SparkSession, source, table: str) -> DataFrame:
@@ -44,14 +45,17 @@ def run_quarantine_bad_rows(spark: SparkSession, source, target=None) -> DataFra
     Each table's distinct rows are checked in one pass and written once,
     split by row_status into ``clean`` and ``quarantined`` folders of
     ``validated_{table}``; the rules broken per key are then gathered from
-    the quarantined folders into ``quarantined_rows``.  Bad rows never fail
-    the run.
+    the quarantined folders into ``quarantined_rows``.  A database gets the
+    clean rows as ``validated_{table}`` and the others as
+    ``quarantined_{table}``.  Bad rows never fail the run.
     """
     dst = target_store(spark, target, "quarantine")
     flagged = integrity.flag_rows({t: _raw(spark, source, t) for t in SOURCE_TABLES})
 
     def validate(table: str, df: DataFrame):
         def task() -> DataFrame:
+            if dst.kind == "jdbc":
+                return _split_in_database(table, df, dst)
             status = F.when(F.size("_rules") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
             path = dst.table_path(f"validated_{table}")
             split = df.withColumn("row_status", status)
@@ -67,8 +71,19 @@ def run_quarantine_bad_rows(spark: SparkSession, source, target=None) -> DataFra
     return read_table(spark, dst, "quarantined_rows")
 
 
+def _split_in_database(table: str, flagged: DataFrame, dst: Store) -> DataFrame:
+    """Write clean and bad rows to a table each; the rules broken per key."""
+    checked = cut_lineage(flagged)
+    clean = F.size("_rules") == 0
+    overwrite_table(checked.filter(clean).drop("_rules"), dst, f"validated_{table}")
+    overwrite_table(checked.filter(~clean).drop("_rules"), dst, f"quarantined_{table}")
+    return integrity.broken_rules(table, checked)
+
+
 def clean_rows(spark: SparkSession, target, table: str) -> DataFrame:
     """The clean rows of ``table`` written by :func:`run_quarantine_bad_rows`."""
+    if as_store(target).kind == "jdbc":
+        return read_table(spark, as_store(target), f"validated_{table}", TABLE_SCHEMAS[table])
     path = as_store(target).table_path(f"validated_{table}")
     schema = as_nullable(TABLE_SCHEMAS[table]).add("row_status", "string")
     return spark.read.schema(schema).parquet(path).filter(F.col("row_status") == "clean").drop("row_status")
