@@ -15,12 +15,14 @@ def _lowest(known: DataFrame, rows: int) -> DataFrame:
     """``known`` without rows whose hash is too high to be among the ``rows`` lowest of their label.
 
     Hashes are spread evenly, so a share holding twice the rows on average,
-    and 100 more, holds ``rows`` of them with near certainty.
+    and 100 more, holds ``rows`` of them with near certainty.  The ``rows`` most
+    frequent labels are broadcast; any further one is rare and stays whole.
     """
     frequent = known.groupBy("label").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 2 * rows + 100)
+    frequent = frequent.orderBy(F.desc("_n"), "label").limit(rows)
     place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
     low = F.col("_n").isNull() | (place <= (2 * rows + 100) / F.col("_n"))
-    return known.join(frequent, "label", "left").filter(low).drop("_n")
+    return known.join(F.broadcast(frequent), "label", "left").filter(low).drop("_n")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: int, alike: bool = False) -> DataFrame:
