@@ -17,6 +17,8 @@ def misspelled_accounts(users: DataFrame) -> DataFrame:
     places if two were swapped, and if one was added, the shorter address is
     itself a form of the longer.  Joining the forms' hashes finds exactly
     those pairs; no address is compared with others that are not close.
+    The forms are many times as large as the addresses, which Spark's estimate
+    does not see, so the join is told never to broadcast them.
     """
     addresses = (
         users.select(email_key("email").alias("email"), "user_id").filter("email is not null").groupBy("email").agg(F.min("user_id").alias("user_id"), F.count(F.lit(1)).alias("accounts"))
@@ -31,7 +33,7 @@ def misspelled_accounts(users: DataFrame) -> DataFrame:
     swapped = (F.col("a.at") > 0) & (F.col("b.at") > 0) & (F.abs(F.col("a.at") - F.col("b.at")) == 1) & (F.col("a.left_out") == F.col("b.left_out"))
     # The distance guards against equal hashes of different forms.
     close = F.levenshtein("a.email", "b.email") <= F.when(swapped, 2).otherwise(1)
-    pairs = a.join(b, "hash").filter((F.col("a.user_id") < F.col("b.user_id")) & (replaced | added | swapped) & close)
+    pairs = a.hint("merge").join(b.hint("merge"), "hash").filter((F.col("a.user_id") < F.col("b.user_id")) & (replaced | added | swapped) & close)
     columns = ("user_id", "email", "accounts")
     names = [F.col(f"{side}.{c}").alias(f"{'user' if c == 'user_id' else c}_{side}") for c in columns for side in "ab"]
     return pairs.select(names).distinct()

@@ -153,3 +153,10 @@ def test_one_huge_basket_makes_no_rules(spark):
     found = baskets.association_rules(huge.unionByName(small), 3, 0.25)
     assert {(tuple(r.bought), r.also_bought, r.support) for r in found.collect()} == {((1,), 2, 4), ((2,), 1, 4)}
     assert baskets.association_rules(small.limit(0), 3, 0.25).count() == 0
+
+
+def test_shortened_addresses_are_not_broadcast(spark):
+    users = spark.createDataFrame([(1, "ann@shop.example"), (2, "anm@shop.example")], "user_id long, email string")
+    found = typos.misspelled_accounts(users)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 1
