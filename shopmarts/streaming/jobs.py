@@ -60,10 +60,7 @@ def user_spend(orders: DataFrame) -> DataFrame:
 
 
 def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each distinct line joined to its order, whichever side arrives first.
-
-    Both sides are held in the join state until their partner arrives.
-    """
+    """Each distinct line joined to its order."""
     return (
         lines.dropDuplicates(["order_detail_id"])
         .select("order_detail_id", "order_id", "product_id", "quantity", "total_price")
@@ -148,6 +145,28 @@ def start_replicate(rows: DataFrame, target: str, checkpoint: str, available_now
 def start_lines_with_orders(
     lines: DataFrame, orders: DataFrame, target: str, checkpoint: str, available_now=True, interval="1 minute"
 ):
-    """Write each line joined with its order to the parquet ``target``."""
-    writer = lines_with_orders(lines, orders).writeStream.format("parquet").outputMode("append")
-    return _start(writer, checkpoint, available_now, interval, target)
+    """Write each line joined with its order to the parquet ``target``, one folder per batch.
+
+    Lines and orders are kept beside the target as they arrive, so that either
+    waits for its partner on disk, however many there are.  A batch joins its
+    own rows with all that came before; replaying it replaces its folders.
+    """
+    line = F.struct("order_detail_id", "product_id", "quantity", "total_price")
+    order = F.struct("user_id", "order_date", "status")
+    arriving = lines.select("order_id", line.alias("line")).unionByName(orders.select("order_id", order.alias("order")), allowMissingColumns=True)
+
+    def arrived(batch: DataFrame, side: str, number: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of one side that this batch brought, and those from before."""
+        rows = batch.filter(F.col(side).isNotNull()).select("order_id", f"{side}.*")
+        rows.write.mode("overwrite").parquet(f"{target}_{side}s/batch={number}")
+        kept = batch.sparkSession.read.schema(rows.schema.add("batch", "long")).parquet(f"{target}_{side}s")
+        return kept.filter(F.col("batch") == number).drop("batch"), kept.filter(F.col("batch") < number).drop("batch")
+
+    def update(batch: DataFrame, number: int) -> None:
+        new_lines, old_lines = arrived(batch, "line", number)
+        new_orders, old_orders = arrived(batch, "order", number)
+        unseen = new_lines.join(old_lines.select("order_detail_id"), "order_detail_id", "left_anti")
+        found = lines_with_orders(unseen, new_orders.unionByName(old_orders)).unionByName(lines_with_orders(old_lines, new_orders))
+        found.write.mode("overwrite").parquet(f"{target}/batch={number}")
+
+    return _start(arriving.writeStream.foreachBatch(update), checkpoint, available_now, interval)

@@ -91,3 +91,11 @@ def test_stream_join_either_side_first(spark, odd, tmp_path):
     want = jobs.lines_with_orders(spark.read.parquet(tables["order_details"]), spark.read.parquet(tables["shop_orders"]))
     got = spark.read.parquet(target).select(*want.columns)
     assert_same_rows(got, want.collect())
+
+
+def test_stream_join_keeps_waiting_rows_on_disk(spark, odd, tmp_path):
+    streams = [table_stream(spark, odd, t) for t in ("order_details", "shop_orders")]
+    query = jobs.start_lines_with_orders(*streams, str(tmp_path / "t"), str(tmp_path / "c"))
+    query.awaitTermination()
+    assert query.exception() is None
+    assert not query.lastProgress["stateOperators"]
