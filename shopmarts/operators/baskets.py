@@ -2,29 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmarts.sources.workspace import cut_lineage
+from shopmarts.sources.workspace import cut_lineage, discard
+
+SETS = "items array<bigint>, freq bigint"
+
+
+def frequent_sets(bought: DataFrame, min_support: int) -> DataFrame:
+    """(items, freq): the sets of products that ``min_support`` baskets or more hold.
+
+    ``bought`` has one row per basket and product.  Sets grow by one product
+    per round: two frequent sets of one basket that differ in their last
+    product only make a longer one.  Sets that are too rare are dropped before
+    they grow, so a large basket of rare products costs no more than its length.
+    """
+    sets = [bought.sparkSession.createDataFrame([], SETS)]
+    held = cut_lineage(bought.select("basket", F.array("product_id").alias("items")))
+    while True:
+        frequent = cut_lineage(held.groupBy("items").agg(F.count(F.lit(1)).alias("freq")).filter(F.col("freq") >= min_support))
+        if frequent.isEmpty():
+            discard(held)
+            return reduce(DataFrame.unionByName, sets)
+        sets.append(frequent)
+        kept = held.join(frequent.select("items"), "items", "left_semi")
+        a = kept.select("basket", F.expr("slice(items, 1, size(items) - 1)").alias("head"), F.element_at("items", -1).alias("a"))
+        pairs = a.join(a.withColumnRenamed("a", "b"), ["basket", "head"]).filter("a < b")
+        longer = cut_lineage(pairs.select("basket", F.concat("head", F.array("a", "b")).alias("items")))
+        discard(held)
+        held = longer
 
 
 def association_rules(lines: DataFrame, min_support: int, min_confidence: float) -> DataFrame:
     """All rules that ``min_support`` baskets or more bear out, from sets of any size.
 
-    A basket is the set of products of one order.  Parallel FP-growth finds
-    the sets of products that are frequently bought together: it deals the
-    baskets out by product and never forms pairs within a basket, so a very
-    large one adds no more than its length per task.  A set is then
-    split into a rule for each of its products.
+    A basket is the set of products of one order.  Each set of products that
+    is frequently bought together is split into a rule for each of its products.
     """
-    baskets = cut_lineage(lines.select("order_id", "product_id").distinct().groupBy("order_id").agg(F.collect_list("product_id").alias("items")).select("items"))
-    total = baskets.count()
-    if not total:
-        return baskets.sparkSession.createDataFrame([], "bought array<bigint>, also_bought bigint, support bigint, confidence double, lift double")
-    # Half a basket less keeps rounding from raising the limit.
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_support - 0.5) / total), minConfidence=1.0).fit(baskets)
-    sets = cut_lineage(model.freqItemsets.select(F.array_sort("items").alias("items"), "freq"))
+    # In a struct, a missing order id is a basket like any other.
+    bought = lines.select(F.struct("order_id").alias("basket"), "product_id").distinct()
+    total = F.lit(lines.select("order_id").distinct().count())
+    sets = cut_lineage(frequent_sets(bought.filter("product_id is not null"), min_support))
     split = sets.filter(F.size("items") > 1).select("items", F.col("freq").alias("support"), F.explode("items").alias("also_bought"))
     rules = split.select(F.array_remove("items", F.col("also_bought")).alias("bought"), "also_bought", "support")
     alone = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("also_bought"), F.col("freq").alias("also_support"))

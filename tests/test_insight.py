@@ -160,3 +160,10 @@ def test_shortened_addresses_are_not_broadcast(spark):
     found = typos.misspelled_accounts(users)
     assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
     assert found.count() == 1
+
+
+def test_sets_grow_from_frequent_sets(spark):
+    rows = [(o, p) for o in range(3) for p in (1, 2, 3, 4)] + [(3, 1), (3, 9), (None, 1), (None, 2)]
+    bought = spark.createDataFrame(rows, "order_id long, product_id long").select(F.struct("order_id").alias("basket"), "product_id")
+    found = {tuple(r["items"]): r.freq for r in baskets.frequent_sets(bought, 3).collect()}
+    assert len(found) == 15 and found[1, 2, 3, 4] == 3 and found[1,] == 5 and found[1, 2] == 4
