@@ -1,6 +1,6 @@
 """Approximate answers in bounded memory, and reproducible samples.
 
-* distinct buyers per product: HyperLogLog++ (``approx_count_distinct``);
+* distinct buyers per product: HyperLogLog sketches (``hll_sketch_agg``);
 * order value quantiles: Greenwald-Khanna summaries (``percentile_approx``);
 * best-selling products: a frequent-items sketch (``approx_top_k``);
 * a stratified sample decided per order by a keyed draw.
@@ -8,7 +8,7 @@
 
 from __future__ import annotations
 
-from math import ceil
+from math import ceil, log2
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +20,14 @@ from shopmarts.operators.lines import dedupe_lines
 def approx_distinct_buyers_per_product(order_details: DataFrame, orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated number of different customers per product (relative
     standard deviation ``rsd``).  The sketch ignores repeats, so repeated
-    lines need no removal first."""
+    lines need no removal first.  It grows with the buyers it has seen, so
+    the many products with few buyers take little memory."""
+    size = min(max(ceil(2 * log2(1.04 / rsd)), 4), 21)
     pairs = order_details.select("order_id", "product_id")
     return (
         pairs.join(orders.select("order_id", "user_id"), "order_id", "inner")
         .groupBy("product_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("buyers_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", size)).cast("double").alias("buyers_estimate"))
     )
 
 

@@ -95,3 +95,12 @@ def test_sample_is_reproducible_and_stratified(spark, sf01):
         assert abs(k - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99) + 1
     other = A.run_sample_orders_by_status(spark, sf01, fraction=0.01, seed=6)
     assert sorted(r[0] for r in other.select("order_id").collect()) != sorted(r[0] for r in a.select("order_id").collect())
+
+
+def test_sketches_of_few_buyers_are_small(spark):
+    lines = spark.range(600).selectExpr("id order_id", "id % 200 product_id")
+    orders = spark.range(600).selectExpr("id order_id", "id user_id")
+    found = approx.approx_distinct_buyers_per_product(lines, orders)
+    # A sketch of fixed size for each product would need a hash table of them.
+    assert "hllsketchagg" in found._jdf.queryExecution().optimizedPlan().toString().replace("_", "").lower()
+    assert {r.buyers_estimate for r in found.collect()} == {3.0}
