@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmarts.functions.text import clean_tier
+from shopmarts.operators.keys import spread_by_key
 from shopmarts.operators.lines import dedupe_lines
 from shopmarts.operators.sequence import running_before, with_previous
 from shopmarts.schemas import SUM_MONEY
@@ -20,11 +21,13 @@ def revenue_cube(lines: DataFrame, orders: DataFrame, products: DataFrame, users
     categories must count once where categories are left out, so one row of
     each order is marked, and those subtotals add up the marks.
     """
-    sold = dedupe_lines(lines).select("order_id", "product_id", "quantity", "total_price")
-    sold = sold.join(products.select("product_id", "category_id"), "product_id")
-    # One shuffle by order serves the join, the sums and the marks.
+    # One shuffle by order serves the removal of repeats, the join, the sums and the marks.
+    lines, orders = spread_by_key(
+        "order_id", lines.select("order_detail_id", "order_id", "product_id", "quantity", "total_price"), orders.select("order_id", "order_date", "user_id")
+    )
+    sold = lines.dropDuplicates(["order_id", "order_detail_id"]).join(products.select("product_id", "category_id"), "product_id")
     per_order = (
-        sold.join(orders.select("order_id", "order_date", "user_id"), "order_id")
+        sold.join(orders, "order_id")
         .groupBy("order_id", "order_date", "user_id", "category_id")
         .agg(F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue"))
         .withColumn("first", F.row_number().over(Window.partitionBy("order_id").orderBy("category_id")) == 1)

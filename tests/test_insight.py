@@ -13,6 +13,7 @@ from conftest import assert_matches_sql, assert_same_rows, duck_views
 from pyspark.sql import functions as F
 
 from shopmarts.operators import baskets, retention, revenue, typos
+from shopmarts.operators.keys import spread_by_key
 from shopmarts.plans import insight
 
 SQL_JOBS = {
@@ -167,3 +168,8 @@ def test_sets_grow_from_frequent_sets(spark):
     bought = spark.createDataFrame(rows, "order_id long, product_id long").select(F.struct("order_id").alias("basket"), "product_id")
     found = {tuple(r["items"]): r.freq for r in baskets.frequent_sets(bought, 3).collect()}
     assert len(found) == 15 and found[1, 2, 3, 4] == 3 and found[1,] == 5 and found[1, 2] == 4
+
+
+def test_more_rows_make_more_parts(spark):
+    small, large = spread_by_key("id", spark.range(10), spark.range(1000), rows=20)
+    assert small.rdd.getNumPartitions() == large.rdd.getNumPartitions() == 50
