@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shopmarts.functions.dates import as_date, days_between
 from shopmarts.functions.text import clean_tier
+from shopmarts.operators.keys import spread_by_key
 from shopmarts.sources.workspace import cut_lineage
 
 #: Statuses after which nothing happens to an order any more.
@@ -80,6 +81,7 @@ def open_order_outcomes(orders: DataFrame, log: DataFrame, as_of, horizon: int =
     seldom seen lean on the rate of all open orders.
     """
     today = as_date(as_of)
+    orders, log = spread_by_key("order_id", orders.select("order_id", "order_date"), log.select("order_id", "status", "changed_at"))
     wait = F.least("waited", F.lit(longest_wait)).alias("waited")
 
     def outcomes(back: int) -> DataFrame:

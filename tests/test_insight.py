@@ -173,3 +173,9 @@ def test_sets_grow_from_frequent_sets(spark):
 def test_more_rows_make_more_parts(spark):
     small, large = spread_by_key("id", spark.range(10), spark.range(1000), rows=20)
     assert small.rdd.getNumPartitions() == large.rdd.getNumPartitions() == 50
+
+
+def test_open_orders_are_dealt_out_by_order(spark, sf01, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(retention, "spread_by_key", lambda key, *tables: dealt.append(key) or spread_by_key(key, *tables))
+    assert insight.run_open_order_outcomes(spark, sf01).count() and dealt == ["order_id"]
