op4_personal_data: turn down text that cannot hold a match sooner

Symptom: Searching documents for personal data took far more CPU than reading them.
Evidence: The patterns for e-mail addresses, IP addresses and card numbers tried a full match at almost every character, though few documents hold any. Over 0.10 GB the whole job took 707 seconds of JVM CPU per GB.
Fix: Addresses are sought only in texts with an @, and the two number patterns first test for a digit. All matches stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 847 -> 494 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 1.87 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 177 -> 177 MB; at 6 GB of input CPU 6123 -> 2884 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 24.64 -> 18.62 GB, longest task 56 -> 37 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 0.6 GB of input CPU 485 -> 340 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.57 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 178 -> 178 MB.

@@ -24,11 +24,12 @@ from shopmarts.sources.workspace import cut_lineage
 _LOCAL = "[A-Za-z0-9._%+-]"
 _BYTE = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # The patterns take whole runs of characters at once (++) and start only where a
-# run starts or the last match ended (\G), so long texts take linear time.
+# run starts or the last match ended (\G), so long texts take linear time.  Where
+# only a digit can start a match, (?=[0-9]) turns other characters down first.
 PATTERNS = {
     "email": rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"(?:(?<![0-9])|\G)[0-9](?:[\x20-]?[0-9])++",
+    "ip": r"(?=[0-9])(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "card": r"(?=[0-9])(?:(?<![0-9])|\G)[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = (*PATTERNS, "term")
@@ -92,7 +93,10 @@ def spans_of(text: Column, pattern: Column, kind: str, becomes: Callable[[Column
 
 def pattern_spans(text: Column) -> Column:
     """The matches of all patterns, by start and then in the order of ``PATTERNS``."""
-    return F.array_sort(F.concat(*[spans_of(text, F.lit(p), kind) for kind, p in PATTERNS.items()]))
+    spans = {kind: spans_of(text, F.lit(p), kind) for kind, p in PATTERNS.items()}
+    # The e-mail pattern tries every word, which only texts with an @ are worth.
+    spans["email"] = F.when(text.contains("@"), spans["email"]).otherwise(F.array().cast(SPAN))
+    return F.array_sort(F.concat(*spans.values()))
 
 
 def _terms(text: Column) -> Column:
