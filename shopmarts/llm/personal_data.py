op4_personal_data: split the texts into terms once

Symptom: Once revealing terms were found, searching for personal data took about twice the CPU time.
Evidence: All texts were split into terms to count how common the terms are, and then again to find the documents that use them. Over 0.51 GB the two steps took 251 of 345 seconds of JVM CPU.
Fix: The uses found by the count are kept and looked up for the result. The terms and texts stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 847 -> 494 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 1.87 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 177 -> 177 MB; at 6 GB of input CPU 6123 -> 2884 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 24.64 -> 18.62 GB, longest task 56 -> 37 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 0.6 GB of input CPU 485 -> 340 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.57 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 178 -> 178 MB.

@@ -104,10 +104,9 @@ def _terms(text: Column) -> Column:
     return F.filter(F.array_distinct(words), lambda w: (F.length(w) >= 3) & w.rlike(r"^\p{L}[\p{L}\p{N}_-]*$"))
 
 
-def revealing_terms(
-    docs: DataFrame, found: DataFrame, least_places: int = 5, share: float = 0.8, bits: float = 3.0, near: int = 80
-) -> DataFrame:
-    """(term, kind, share): terms that disclose a protected value.
+def revealing_terms(found: DataFrame, least_places: int = 5, share: float = 0.8, bits: float = 3.0, near: int = 80) -> DataFrame:
+    """(term, doc_id, text_key, kind, share): terms that disclose a protected
+    value, with every document that uses them.
 
     A term counts as near a value within ``near`` characters.  Pairs seen in
     fewer than ``least_places`` different surroundings are coincidence, and
@@ -127,13 +126,13 @@ def revealing_terms(
     # that rules out common words before uses are counted in all texts.
     uses_near = pairs.select("term", "text_key").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("uses_near"))
     together = cut_lineage(together.join(uses_near, "term").filter(F.col("texts") >= share * F.col("uses_near")).drop("uses_near"))
-    empty = together.select("term", "kind", F.lit(0.0).alias("share")).limit(0)
     if together.isEmpty():
-        return empty
-    # How common terms and values are is counted over all texts.
+        return found.select(F.lit("").alias("term"), "doc_id", "text_key", F.lit(0).alias("kind"), F.lit(0.0).alias("share")).limit(0)
+    # How common terms and values are is counted over all texts.  Splitting those
+    # into terms is costly, so the uses found are kept for the result.
     wanted = together.select("term").distinct()
-    used = docs.select(F.xxhash64("text").alias("text_key"), F.explode(_terms(F.col("text"))).alias("term"))
-    used = used.join(wanted, "term").groupBy("term").agg(F.count_distinct("text_key").alias("uses"))
+    uses = cut_lineage(found.select("doc_id", "text_key", F.explode(_terms(F.col("text"))).alias("term")).join(wanted, "term"))
+    used = uses.groupBy("term").agg(F.count_distinct("text_key").alias("uses"))
     values = (
         found.select("text_key", F.explode(F.transform("spans", lambda s: F.xxhash64(F.lower(s["value"])))).alias("value"))
         .groupBy("value")
@@ -143,7 +142,8 @@ def revealing_terms(
     part = F.col("texts") / F.col("uses")
     information = F.log2(part * total / F.col("mentions"))
     told = together.join(used, "term").join(values, "value").filter((part >= share) & (information >= bits))
-    return cut_lineage(told.groupBy("term").agg(F.max_by("kind", part).alias("kind"), F.max(part).alias("share")))
+    terms = cut_lineage(told.groupBy("term").agg(F.max_by("kind", part).alias("kind"), F.max(part).alias("share")))
+    return uses.join(terms, "term")
 
 
 def _surroundings(text: Column, spans: Column, near: int) -> Column:
@@ -182,12 +182,11 @@ def sanitize_personal_data(docs: DataFrame, near: int = 80, removed_share: float
     found = cut_lineage(
         spanned.select("doc_id", F.xxhash64("text").alias("text_key"), "text", "spans", _surroundings(F.col("text"), F.col("spans"), near).alias("surroundings"))
     )
-    terms = revealing_terms(docs, found, near=near, **thresholds)
+    used = revealing_terms(found, near=near, **thresholds)
     spans = F.col("spans")
-    if not terms.isEmpty():
+    if not used.isEmpty():
         kind = F.element_at(F.array(*[F.lit(f"<{k}>") for k in KINDS]), F.col("kind") + 1)
-        terms = terms.select("term", F.when(F.col("share") >= removed_share, "").otherwise(kind).alias("becomes"))
-        used = found.select("doc_id", "text_key", F.explode(_terms(F.col("text"))).alias("term")).join(terms, "term")
+        used = used.withColumn("becomes", F.when(F.col("share") >= removed_share, "").otherwise(kind))
         listed = used.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
             F.map_from_entries(F.collect_set(F.struct("term", "becomes"))).alias("terms")
         )
