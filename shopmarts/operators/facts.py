@@ -3,12 +3,17 @@ and category attributes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmarts.operators.lines import dedupe_lines
 
 
+def order_month() -> Column:
+    """The month of ``order_date``, as in 2024-05."""
+    return F.date_format("order_date", "yyyy-MM")
+
+
 def order_line_facts(
     order_details: DataFrame, orders: DataFrame, users: DataFrame, products: DataFrame, categories: DataFrame
 ) -> DataFrame:
@@ -33,7 +38,7 @@ def order_line_facts(
             "order_detail_id",
             "order_id",
             "order_date",
-            F.date_format("order_date", "yyyy-MM").alias("order_month"),
+            order_month().alias("order_month"),
             "status",
             "user_id",
             "loyalty_status",

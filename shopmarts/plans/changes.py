@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmarts.operators import cdc
-from shopmarts.operators.facts import order_line_facts
+from shopmarts.operators.facts import order_line_facts, order_month
 from shopmarts.plans.marts import target_store
 from shopmarts.schemas import ORDERS
 from shopmarts.sources.store import overwrite_table, read_table
@@ -81,6 +81,15 @@ def run_merge_orders_into_replica(spark: SparkSession, source, target=None) -> D
     return read_table(spark, dst, "replica_orders", ORDERS)
 
 
+def spread_by_month(facts: DataFrame) -> DataFrame:
+    """``facts`` with a month's rows in a few tasks, so that a month has few files.
+
+    The month follows from the order date, so it is added after the shuffle.
+    """
+    share = F.pmod(F.xxhash64("order_detail_id"), F.lit(FILES_PER_MONTH))
+    return facts.drop("order_month").repartition(F.trunc("order_date", "month"), share).withColumn("order_month", order_month())
+
+
 def run_order_line_facts(spark: SparkSession, source, target=None) -> DataFrame:
     """Write the wide order-line table partitioned by order month; read it back.
 
@@ -97,9 +106,7 @@ def run_order_line_facts(spark: SparkSession, source, target=None) -> DataFrame:
     if dst.kind == "jdbc":
         overwrite_table(facts, dst, "order_line_facts")
         return read_table(spark, dst, "order_line_facts", facts.schema)
-    # A month's rows go to a few tasks, so that a month has few files.
-    spread = facts.repartition("order_month", F.pmod(F.xxhash64("order_detail_id"), F.lit(FILES_PER_MONTH)))
-    spread.write.mode("overwrite").partitionBy("order_month").parquet(dst.table_path("order_line_facts"))
+    spread_by_month(facts).write.mode("overwrite").partitionBy("order_month").parquet(dst.table_path("order_line_facts"))
     back = spark.read.schema(facts.schema).parquet(dst.table_path("order_line_facts"))
     return back.select(*facts.columns)
 

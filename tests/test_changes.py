@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import shutil
+from datetime import datetime
 
 from conftest import assert_matches_sql
 from pyspark.sql import functions as F
 
+from shopmarts.operators.facts import order_month
 from shopmarts.plans import changes
 from shopmarts.sources.store import overwrite_table, parquet_store, read_table
 from shopmarts.schemas import ORDERS
@@ -70,6 +72,18 @@ def test_merge_resumes_after_a_stop(spark, odd, tmp_path):
     assert_matches_sql(read_table(spark, half, "replica_orders", ORDERS), odd, changes.MERGE_ORDERS_INTO_REPLICA_SQL)
 
 
+def test_order_month_is_not_shuffled(spark):
+    dates = [datetime(2024, 5, 1 + i % 28) for i in range(40)] + [datetime(2024, 6, 1), None]
+    facts = spark.createDataFrame([(i, d) for i, d in enumerate(dates)], "order_detail_id bigint, order_date timestamp_ntz")
+    spread = changes.spread_by_month(facts.withColumn("order_month", order_month()))
+    above, below = spread._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+    assert "order_month" in above and "order_month" not in below
+    got = {r.order_detail_id: r.order_month for r in spread.collect()}
+    assert got == {i: d and f"{d:%Y-%m}" for i, d in enumerate(dates)}
+    tasks = {(r.order_month, r.task) for r in spread.select("order_month", F.spark_partition_id().alias("task")).collect()}
+    assert sum(month == "2024-05" for month, _ in tasks) <= changes.FILES_PER_MONTH
+
+
 def test_order_line_facts_partitioned_by_month(spark, odd, tmp_path):
     out = changes.run_order_line_facts(spark, odd, str(tmp_path))
     assert_matches_sql(out, odd, changes.ORDER_LINE_FACTS_SQL)
